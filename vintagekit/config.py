@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,16 +25,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and work tables.
 
     Work tables and lineage cuts go there so that every executor can read
-    them; a machine-local folder would break on a cluster.
+    them; a machine-local folder would break on a cluster, so a cluster
+    session without ``spark.checkpoint.dir`` is refused. A local-mode
+    session without one (a single machine) gets a fresh temporary folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that write work tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach before running jobs that write work tables"
+            )
+        root = tempfile.mkdtemp(prefix="vintagekit-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

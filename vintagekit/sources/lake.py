@@ -9,10 +9,12 @@ unioned by column name, so files from different writer versions line up.
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vintagekit import schemas
@@ -30,6 +32,11 @@ class Lake:
     lookups: str | None = None
     # Hive-partitioned root new snapshots are appended under, if writable.
     write_root: str | None = None
+    # When set, only snapshots ingested at or before this moment are seen:
+    # the lake as it stood then.
+    as_stored_on: _dt.datetime | None = None
+    # When set, snapshots written by this ingest run are not seen.
+    exclude_run: str | None = None
 
     @classmethod
     def from_folder(cls, folder: str, write_root: str | None = None) -> "Lake":
@@ -48,6 +55,14 @@ class Lake:
     def with_write_root(self, root: str) -> "Lake":
         return replace(self, write_root=root.rstrip("/"))
 
+    def stored_on(self, moment: _dt.datetime) -> "Lake":
+        """The same lake as it stood at ``moment``."""
+        return replace(self, as_stored_on=moment)
+
+    def before_run(self, run_id: str) -> "Lake":
+        """The same lake without the snapshots one ingest run wrote."""
+        return replace(self, exclude_run=run_id)
+
     def dataset_paths(self, dataset: str) -> list[str]:
         paths = list(getattr(self, dataset))
         if self.write_root:
@@ -84,7 +99,12 @@ def scan_snapshots(spark: SparkSession, lake: Lake, dataset: str = "observations
     Columns beyond the declared ones are dropped and missing ones read as
     NULL; partition columns keep their declared types.
     """
-    return read_locations(spark, lake.dataset_paths(dataset), schemas.RAW[dataset])
+    rows = read_locations(spark, lake.dataset_paths(dataset), schemas.RAW[dataset])
+    if lake.exclude_run is not None:
+        rows = rows.where(~F.col("_run_id").eqNullSafe(F.lit(lake.exclude_run)))
+    if lake.as_stored_on is not None:
+        rows = rows.where(F.col("_ingested_at") <= F.lit(lake.as_stored_on).cast("timestamp"))
+    return rows
 
 
 def read_measures(spark: SparkSession, path: str) -> DataFrame:

@@ -39,7 +39,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, replace_changed: bool = True) -> None:
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    replace_changed: bool = True,
+    sort_by: Sequence[str] = ("series_id", "observation_date", "valid_from"),
+) -> None:
     """Write versions with one folder per series_id.
 
     With ``replace_changed`` only the series present in ``df`` are replaced
@@ -51,7 +56,7 @@ def write_partitioned(df: DataFrame, path: str, replace_changed: bool = True) ->
     # instead of landing whole in one.
     writer = (
         df.repartitionByRange("series_id", "observation_date")
-        .sortWithinPartitions("series_id", "observation_date", "valid_from")
+        .sortWithinPartitions(*sort_by)
         .write.option("compression", COMPRESSION)
         .partitionBy("series_id")
     )
