@@ -282,24 +282,39 @@ def history_rewrites(typed_snapshots: DataFrame) -> DataFrame:
 
 
 def quality_report(checks: Mapping[str, DataFrame], examples: int = 3) -> DataFrame:
-    """One row per check: passed, violation count and up to ``examples`` rows
-    rendered as JSON. Only the count and the few examples leave the tasks."""
-    parts = []
+    """One row per check: passed, violation count and up to ``examples``
+    violating rows rendered as JSON.
+
+    All checks' violations flow through one union: counts are partial
+    aggregates, and the examples come from a row-number filter that Spark
+    plans as a per-task top-k before the shuffle, so no check's violations
+    are ever gathered whole.
+    """
+    spark = next(iter(checks.values())).sparkSession
+    rows = None
     for name, violations in checks.items():
-        count = violations.agg(F.count(F.lit(1)).alias("violations"))
-        sample = violations.limit(examples).agg(
-            F.collect_list(F.to_json(F.struct(*violations.columns))).alias("examples")
+        part = violations.select(
+            F.lit(name).alias("test_name"), F.to_json(F.struct(*violations.columns)).alias("example")
         )
-        # Both sides are single-row aggregates.
-        parts.append(
-            count.crossJoin(sample).select(
-                F.lit(name).alias("test_name"),
-                (F.col("violations") == 0).alias("passed"),
-                "violations",
-                "examples",
-            )
+        rows = part if rows is None else rows.unionByName(part)
+    counts = rows.groupBy("test_name").agg(F.count(F.lit(1)).alias("_violations"))
+    first = Window.partitionBy("test_name").orderBy("example")
+    samples = (
+        rows.withColumn("_n", F.row_number().over(first))
+        .where(F.col("_n") <= examples)
+        .groupBy("test_name")
+        .agg(F.sort_array(F.collect_list("example")).alias("_examples"))
+    )
+    # The list of check names is a parameter, not data.
+    tests = spark.createDataFrame([(n,) for n in checks], "test_name string")
+    n = F.coalesce(F.col("_violations"), F.lit(0)).cast("long")
+    return (
+        tests.join(counts, "test_name", "left")
+        .join(samples, "test_name", "left")
+        .select(
+            "test_name",
+            (n == 0).alias("passed"),
+            n.alias("violations"),
+            F.coalesce(F.col("_examples"), F.array().cast("array<string>")).alias("examples"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )

@@ -21,8 +21,10 @@ from vintagekit.operators.revisions import (
     revision_summary,
     series_dimension,
 )
+from vintagekit.config import SNAPSHOT_KEY
 from vintagekit.operators.snapshots import (
     newest_snapshot,
+    newest_snapshot_keys,
     release_calendar,
     series_catalog,
     type_snapshots,
@@ -77,14 +79,20 @@ def newest_typed(raw_observations: DataFrame) -> DataFrame:
     return type_snapshots(newest_snapshot(raw_observations))
 
 
-def version_rows(raw_observations: DataFrame) -> DataFrame:
+def version_rows(raw_observations: DataFrame, newest_keys: DataFrame | None = None) -> DataFrame:
     """The silver table's rows, unpublished.
 
     Range partitioning on the observation key satisfies the window's
     clustering and orders the output for publishing in the same shuffle; a
-    large series is split across tasks by observation date.
+    large series is split across tasks by observation date. ``newest_keys``
+    may carry already-computed newest snapshot keys.
     """
-    typed = newest_typed(raw_observations).repartitionByRange("series_id", "observation_date")
+    newest = (
+        newest_snapshot(raw_observations)
+        if newest_keys is None
+        else raw_observations.join(newest_keys, list(SNAPSHOT_KEY), "left_semi")
+    )
+    typed = type_snapshots(newest).repartitionByRange("series_id", "observation_date")
     return observation_versions(typed)
 
 
@@ -95,11 +103,13 @@ def build_observation_versions(spark: SparkSession, lake: Lake, path: str) -> Da
     the build before anything is written.
     """
     raw = scan_snapshots(spark, lake, "observations")
-    bad = invalid_observation_rows(newest_snapshot(raw))
+    # One row per series: computed once, shared by the check and the build.
+    keys = newest_snapshot_keys(raw).checkpoint(eager=True)
+    bad = invalid_observation_rows(raw.join(keys, list(SNAPSHOT_KEY), "left_semi"))
     if not bad.isEmpty():
         example = bad.select("series_id", "date", "realtime_start", "value").first()
         raise ValueError(f"bronze observations hold a row that does not type: {example}")
-    publish_table(version_rows(raw), path, SILVER_SORT, range_partition=False)
+    publish_table(version_rows(raw, keys), path, SILVER_SORT, range_partition=False)
     return read_table(spark, path, schemas.VERSIONS)
 
 
