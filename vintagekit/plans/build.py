@@ -21,7 +21,7 @@ from vintagekit.operators.revisions import (
     revision_summary,
     series_dimension,
 )
-from vintagekit.config import SNAPSHOT_KEY
+from vintagekit.config import SNAPSHOT_KEY, fresh_work_dir
 from vintagekit.operators.snapshots import (
     newest_snapshot,
     newest_snapshot_keys,
@@ -96,20 +96,26 @@ def version_rows(raw_observations: DataFrame, newest_keys: DataFrame | None = No
     return observation_versions(typed)
 
 
-def build_observation_versions(spark: SparkSession, lake: Lake, path: str) -> DataFrame:
+def build_observation_versions(
+    spark: SparkSession, lake: Lake, path: str, work_dir: str | None = None
+) -> DataFrame:
     """Publish the silver table at ``path`` and return it read back.
 
-    Every newest-snapshot row is validated first; one bad value or date fails
-    the build before anything is written.
+    The typed rows of the newest snapshots are first written once to a work
+    table under the checkpoint folder: typing is strict, so a value that is
+    neither ``'.'`` nor a number (or a malformed date) fails that job and
+    the silver table is never touched. Numbering and publishing then read
+    the work table, which is much smaller than the raw lake, instead of
+    scanning the lake again for the range-partition sample and the write.
     """
     raw = scan_snapshots(spark, lake, "observations")
-    # One row per series: computed once, shared by the check and the build.
-    keys = newest_snapshot_keys(raw).checkpoint(eager=True)
-    bad = invalid_observation_rows(raw.join(keys, list(SNAPSHOT_KEY), "left_semi"))
-    if not bad.isEmpty():
-        example = bad.select("series_id", "date", "realtime_start", "value").first()
-        raise ValueError(f"bronze observations hold a row that does not type: {example}")
-    publish_table(version_rows(raw, keys), path, SILVER_SORT, range_partition=False)
+    staged = work_dir or fresh_work_dir(spark, "typed-newest")
+    type_snapshots(newest_snapshot(raw)).write.mode("overwrite").option(
+        "compression", "zstd"
+    ).parquet(staged)
+    typed = spark.read.schema(schemas.TYPED_SNAPSHOTS).parquet(staged)
+    ordered = typed.repartitionByRange("series_id", "observation_date")
+    publish_table(observation_versions(ordered), path, SILVER_SORT, range_partition=False)
     return read_table(spark, path, schemas.VERSIONS)
 
 
