@@ -126,6 +126,12 @@ def check_table_rules(versions: DataFrame, revisions: DataFrame, summary: DataFr
     return out
 
 
+def check_empty(problems: DataFrame) -> DataFrame:
+    """A problem table as a check: every row is a violation (the rewrite audit
+    is reported this way)."""
+    return problems
+
+
 def check_coverage(versions: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row of both counts when the revisions table does not have exactly
     one row per silver observation; no row otherwise."""

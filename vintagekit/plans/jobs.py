@@ -372,7 +372,9 @@ def run_data_tests_job(spark: SparkSession, folder: str) -> DataFrame:
     hist = _versions(spark, folder)
     calendar = _calendar(spark, folder)
     tests = data_test_checks(hist, _revisions(spark, folder), _summary(spark, folder), calendar)
-    tests["history_rewrites"] = checks.history_rewrites(snapshots.type_snapshots(_raw(spark, folder)))
+    tests["history_rewrites"] = checks.check_empty(
+        checks.history_rewrites(snapshots.type_snapshots(_raw(spark, folder)))
+    )
     tests["snapshot_partitions"] = snapshots.snapshot_partition_check(_raw(spark, folder))
     tests["as_of_unique"] = checks.check_as_of_unique(hist, CHECK_DAYS)
     tests["unique_measures"] = checks.check_unique_measures(
