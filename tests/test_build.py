@@ -48,3 +48,24 @@ def test_publish_sorts_within_and_across_files(spark, data_root, scratch):
             part = spark.read.parquet(f"{path}/{name}").select(*build.SILVER_SORT).collect()
             keys.extend(tuple(r) for r in part)
     assert keys == sorted(keys)
+
+
+def test_lookup_on_published_silver_pushes_filters(spark, data_root, scratch):
+    import contextlib
+    import io
+
+    from vintagekit.operators.versions import point_in_time_lookup
+    from vintagekit.plans import jobs
+
+    path = f"{scratch}/silver"
+    publish_table(jobs._versions(spark, str(data_root / "sf0.001")), path, build.SILVER_SORT)
+    lookup = point_in_time_lookup(
+        read_table(spark, path, schemas.VERSIONS), _dt.date(2025, 6, 30), series=["WKJLCLMNSA"]
+    )
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        lookup.explain("formatted")
+    plan = out.getvalue()
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert pushed and "valid_from" in pushed[0] and "valid_to" in pushed[0] and "series_id" in pushed[0]
+    assert "Exchange" not in plan
