@@ -18,8 +18,6 @@ SNAPSHOT_KEY = ("series_id", "vintage_through", "_content_sha256")
 # Key of one observation (one period of one series).
 OBSERVATION_KEY = ("series_id", "observation_date")
 
-RAW_DATASETS = ("observations", "vintage_dates", "series")
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and work tables.

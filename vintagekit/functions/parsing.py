@@ -42,8 +42,3 @@ def strict_value(c: str | Column) -> Column:
         .when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
         .otherwise(F.raise_error(F.concat(F.lit("value is not a number: '"), text, F.lit("'"))))
     )
-
-
-def is_plain_decimal(c: str | Column) -> Column:
-    """True when the text is a plain decimal number."""
-    return _col(c).rlike(DECIMAL_PATTERN)

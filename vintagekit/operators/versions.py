@@ -279,8 +279,3 @@ def point_in_time_join(lookups: DataFrame, versions: DataFrame) -> DataFrame:
     return lookups.join(v, cond, "left").select(
         "lookup_id", "series_id", "observation_date", "known_on", "value", "valid_from", "valid_to"
     )
-
-
-def check_dates_list(dates: Sequence[_dt.date]) -> list[_dt.date]:
-    """A parameter list of days, each listed once, in order."""
-    return sorted(set(dates))

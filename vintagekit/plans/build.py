@@ -74,11 +74,6 @@ def invalid_observation_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def newest_typed(raw_observations: DataFrame) -> DataFrame:
-    """Typed rows of each series' newest observations snapshot(s)."""
-    return type_snapshots(newest_snapshot(raw_observations))
-
-
 def version_rows(raw_observations: DataFrame, newest_keys: DataFrame | None = None) -> DataFrame:
     """The silver table's rows, unpublished.
 
@@ -119,13 +114,6 @@ def build_observation_versions(
     return read_table(spark, path, schemas.VERSIONS)
 
 
-def dimension_with_labels(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Measure, frequency, label and units of every series in seed and catalog."""
-    measures = read_measures(spark, lake.measures)
-    catalog = series_catalog(scan_snapshots(spark, lake, "series"))
-    return measures.join(catalog.select("series_id", "frequency"), "series_id")
-
-
 def dimension(spark: SparkSession, lake: Lake) -> DataFrame:
     measures = read_measures(spark, lake.measures)
     return series_dimension(measures, series_catalog(scan_snapshots(spark, lake, "series")))
@@ -175,6 +163,5 @@ __all__ = [
     "build_revision_summary",
     "full_build",
     "invalid_observation_rows",
-    "newest_typed",
     "version_rows",
 ]
