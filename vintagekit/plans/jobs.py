@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagekit import schemas
-from vintagekit.config import fresh_work_dir
+from vintagekit.config import checkpoint_root, fresh_work_dir
 from vintagekit.operators import checks, digest, pages, revisions, snapshots, versions
 from vintagekit.operators.ingest import load_summary, stamp_lineage
 from vintagekit.plans import build, ingest
@@ -55,6 +55,9 @@ def _lake(folder: str) -> Lake:
 
 
 def _raw(spark: SparkSession, folder: str, dataset: str = "observations") -> DataFrame:
+    # Several operators cut lineage with checkpoints; make sure the session
+    # names a checkpoint folder before any of them runs.
+    checkpoint_root(spark)
     return scan_snapshots(spark, _lake(folder), dataset)
 
 
@@ -96,6 +99,7 @@ def _summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
     return pages.parse_pages(read_landed_pages(spark, _lake(folder).landed_pages))
 
 
@@ -228,6 +232,7 @@ def real_time_vintage_grid_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def point_in_time_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
     lookups = read_lookups(spark, _lake(folder).lookups)
     return versions.point_in_time_join(lookups, _versions(spark, folder))
 
@@ -288,6 +293,7 @@ def headline_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_headlines_job(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
     lookups = read_lookups(spark, _lake(folder).lookups)
     return revisions.lookup_headlines(lookups, _versions(spark, folder), _dimension(spark, folder))
 
