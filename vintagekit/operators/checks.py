@@ -141,45 +141,74 @@ def check_coverage(versions: DataFrame, revisions: DataFrame) -> DataFrame:
     return silver.crossJoin(gold).where(F.col("silver_observations") != F.col("revision_rows"))
 
 
+def annotate_versions(versions: DataFrame) -> DataFrame:
+    """Versions with what the per-observation checks need, from windows that
+    all cluster on the observation key: one shuffle serves every check
+    derived from the result."""
+    order = [c for c in VERSION_ORDER if c in versions.columns]
+    seq = Window.partitionBy(*_OBS).orderBy(*order)
+    whole = Window.partitionBy(*_OBS)
+    same_start = Window.partitionBy(*_OBS, "valid_from")
+    return versions.select(
+        *_OBS,
+        "valid_from",
+        "valid_to",
+        "value",
+        F.lead("valid_from").over(seq).alias("next_valid_from"),
+        F.lag("value").over(seq).alias("_prev"),
+        F.row_number().over(seq).alias("_n"),
+        F.count_if(F.col("valid_to") == F.lit(OPEN_END)).over(whole).alias("_open"),
+        F.count(F.lit(1)).over(same_start).alias("_same_start"),
+        F.row_number().over(same_start.orderBy(*order)).alias("_k"),
+    )
+
+
+def contiguous_violations(annotated: DataFrame) -> DataFrame:
+    gap = F.datediff(F.col("next_valid_from"), F.col("valid_to"))
+    return annotated.where(F.col("next_valid_from").isNotNull() & (gap != 1)).select(
+        *_OBS,
+        "valid_from",
+        "valid_to",
+        "next_valid_from",
+        F.when(gap <= 0, "overlap").otherwise("gap").alias("kind"),
+    )
+
+
+def repeated_value_violations(annotated: DataFrame) -> DataFrame:
+    return annotated.where(
+        (F.col("_n") > 1) & F.col("value").eqNullSafe(F.col("_prev"))
+    ).select(*_OBS, "valid_from", "value", F.col("_prev").alias("previous_value"))
+
+
+def open_count_violations(annotated: DataFrame) -> DataFrame:
+    return annotated.where((F.col("_n") == 1) & (F.col("_open") != 1)).select(
+        *_OBS, F.col("_open").cast("long").alias("current_versions")
+    )
+
+
+def repeated_key_violations(annotated: DataFrame) -> DataFrame:
+    return annotated.where((F.col("_k") == 1) & (F.col("_same_start") > 1)).select(
+        *_OBS, "valid_from", F.col("_same_start").cast("long").alias("occurrences")
+    )
+
+
 def check_contiguous(versions: DataFrame) -> DataFrame:
     """Versions whose successor does not start the day after they end.
 
     Compared by day count, so an open end followed by a successor is an
     overlap and nothing overflows past 9999-12-31.
     """
-    w = Window.partitionBy(*_OBS).orderBy(*[c for c in VERSION_ORDER if c in versions.columns])
-    gap = F.datediff(F.col("next_valid_from"), F.col("valid_to"))
-    return (
-        versions.withColumn("next_valid_from", F.lead("valid_from").over(w))
-        .where(F.col("next_valid_from").isNotNull() & (gap != 1))
-        .select(
-            *_OBS,
-            "valid_from",
-            "valid_to",
-            "next_valid_from",
-            F.when(gap <= 0, "overlap").otherwise("gap").alias("kind"),
-        )
-    )
+    return contiguous_violations(annotate_versions(versions))
 
 
 def check_one_current(versions: DataFrame) -> DataFrame:
     """Observations with no open-ended version or with several."""
-    return (
-        versions.groupBy(*_OBS)
-        .agg(F.count_if(F.col("valid_to") == F.lit(OPEN_END)).alias("current_versions"))
-        .where(F.col("current_versions") != 1)
-    )
+    return open_count_violations(annotate_versions(versions))
 
 
 def check_versions_differ(versions: DataFrame) -> DataFrame:
     """Versions repeating their predecessor's value, compared null-safely."""
-    w = Window.partitionBy(*_OBS).orderBy(*[c for c in VERSION_ORDER if c in versions.columns])
-    return (
-        versions.withColumn("_prev", F.lag("value").over(w))
-        .withColumn("_n", F.row_number().over(w))
-        .where((F.col("_n") > 1) & F.col("value").eqNullSafe(F.col("_prev")))
-        .select(*_OBS, "valid_from", "value", F.col("_prev").alias("previous_value"))
-    )
+    return repeated_value_violations(annotate_versions(versions))
 
 
 def check_not_early(versions: DataFrame) -> DataFrame:

@@ -376,7 +376,7 @@ def run_data_tests_job(spark: SparkSession, folder: str) -> DataFrame:
     from vintagekit.plans.refresh import data_test_checks
 
     hist = _versions(spark, folder)
-    calendar = _calendar(spark, folder)
+    calendar = _calendar(spark, folder).checkpoint(eager=True)
     tests = data_test_checks(hist, _revisions(spark, folder), _summary(spark, folder), calendar)
     tests["history_rewrites"] = checks.check_empty(
         checks.history_rewrites(snapshots.type_snapshots(_raw(spark, folder)))

@@ -22,17 +22,19 @@ from pyspark.sql import functions as F
 from vintagekit import schemas
 from vintagekit.config import SNAPSHOT_KEY
 from vintagekit.operators.checks import (
+    annotate_versions,
     check_calendar_used,
-    check_contiguous,
     check_coverage,
     check_not_early,
     check_not_null,
-    check_one_current,
     check_table_rules,
     check_unique,
-    check_versions_differ,
     check_versions_on_calendar,
+    contiguous_violations,
+    open_count_violations,
     quality_report,
+    repeated_key_violations,
+    repeated_value_violations,
 )
 from vintagekit.operators.revisions import REVISION_COLUMNS, release_revisions, series_dimension
 from vintagekit.operators.snapshots import newest_snapshot_keys, release_calendar, series_catalog
@@ -192,12 +194,14 @@ def data_test_checks(
 ) -> dict[str, DataFrame]:
     """The data tests over built tables, by name."""
     required = ["series_id", "observation_date", "version_number", "valid_from", "valid_to", "is_current"]
+    # The four per-observation checks share one annotated pass.
+    annotated = annotate_versions(versions)
     return {
         "not_null_versions": check_not_null(versions, required, ["series_id", "observation_date", "valid_from"]),
-        "unique_versions": check_unique(versions, ["series_id", "observation_date", "valid_from"]),
-        "contiguous_versions": check_contiguous(versions),
-        "one_current_version": check_one_current(versions),
-        "versions_differ": check_versions_differ(versions),
+        "unique_versions": repeated_key_violations(annotated),
+        "contiguous_versions": contiguous_violations(annotated),
+        "one_current_version": open_count_violations(annotated),
+        "versions_differ": repeated_value_violations(annotated),
         "not_published_early": check_not_early(versions),
         "versions_on_calendar": check_versions_on_calendar(versions, calendar),
         "calendar_used": check_calendar_used(calendar, versions),
@@ -210,7 +214,8 @@ def data_test_checks(
 
 def run_data_tests(spark: SparkSession, lake: Lake, paths: RefreshPaths) -> DataFrame:
     """Quality report over a refreshable build's tables."""
-    calendar = release_calendar(scan_snapshots(spark, lake, "vintage_dates"))
+    # Read by two checks: computed once.
+    calendar = release_calendar(scan_snapshots(spark, lake, "vintage_dates")).checkpoint(eager=True)
     checks = data_test_checks(
         read_partitioned(spark, paths.silver, schemas.VERSIONS),
         read_partitioned(spark, paths.revisions, schemas.REVISIONS),
