@@ -74,20 +74,25 @@ def invalid_observation_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def version_rows(raw_observations: DataFrame, newest_keys: DataFrame | None = None) -> DataFrame:
+def version_rows(
+    raw_observations: DataFrame, newest_keys: DataFrame | None = None, ordered: bool = False
+) -> DataFrame:
     """The silver table's rows, unpublished.
 
-    Range partitioning on the observation key satisfies the window's
-    clustering and orders the output for publishing in the same shuffle; a
-    large series is split across tasks by observation date. ``newest_keys``
-    may carry already-computed newest snapshot keys.
+    With ``ordered``, range partitioning on the observation key satisfies
+    the window's clustering and orders the output for publishing in the same
+    shuffle, splitting a large series across tasks by date; it costs a
+    sampling pass, so rows that are not published use the window's own hash
+    exchange. ``newest_keys`` may carry already-computed newest snapshot keys.
     """
     newest = (
         newest_snapshot(raw_observations)
         if newest_keys is None
         else raw_observations.join(newest_keys, list(SNAPSHOT_KEY), "left_semi")
     )
-    typed = type_snapshots(newest).repartitionByRange("series_id", "observation_date")
+    typed = type_snapshots(newest)
+    if ordered:
+        typed = typed.repartitionByRange("series_id", "observation_date")
     return observation_versions(typed)
 
 

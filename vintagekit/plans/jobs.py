@@ -92,9 +92,10 @@ def _revisions(spark: SparkSession, folder: str, history: DataFrame | None = Non
     )
 
 
-def _summary(spark: SparkSession, folder: str) -> DataFrame:
+def _summary(spark: SparkSession, folder: str, rev: DataFrame | None = None) -> DataFrame:
+    rows = _revisions(spark, folder) if rev is None else rev
     return revisions.revision_summary(
-        _revisions(spark, folder), _calendar(spark, folder), _measures(spark, folder)
+        rows, _calendar(spark, folder), _measures(spark, folder)
     ).select(*schemas.SUMMARY_COLUMNS)
 
 
@@ -330,13 +331,14 @@ def check_relationship_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_expression_job(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_table_rules(
-        _versions(spark, folder), _revisions(spark, folder), _summary(spark, folder)
-    )
+    hist = _versions(spark, folder)
+    rev = _revisions(spark, folder, hist)
+    return checks.check_table_rules(hist, rev, _summary(spark, folder, rev))
 
 
 def check_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_coverage(_versions(spark, folder), _revisions(spark, folder))
+    hist = _versions(spark, folder)
+    return checks.check_coverage(hist, _revisions(spark, folder, hist))
 
 
 def check_contiguous_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,7 +379,8 @@ def run_data_tests_job(spark: SparkSession, folder: str) -> DataFrame:
 
     hist = _versions(spark, folder)
     calendar = _calendar(spark, folder).checkpoint(eager=True)
-    tests = data_test_checks(hist, _revisions(spark, folder), _summary(spark, folder), calendar)
+    rev = _revisions(spark, folder, hist)
+    tests = data_test_checks(hist, rev, _summary(spark, folder, rev), calendar)
     tests["history_rewrites"] = checks.check_empty(
         checks.history_rewrites(snapshots.type_snapshots(_raw(spark, folder)))
     )
@@ -474,13 +477,15 @@ def build_revision_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_table_job(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_work_dir(spark, "published")
-    publish_table(_versions(spark, folder), path, build.SILVER_SORT)
+    rows = build.version_rows(_raw(spark, folder), ordered=True)
+    publish_table(rows, path, build.SILVER_SORT, range_partition=False)
     return read_table(spark, path, schemas.VERSIONS)
 
 
 def write_partitioned_job(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_work_dir(spark, "partitioned")
-    write_partitioned(_versions(spark, folder), path, replace_changed=True)
+    rows = build.version_rows(_raw(spark, folder), ordered=True)
+    write_partitioned(rows, path, replace_changed=True, range_partition=False)
     return read_partitioned(spark, path, schemas.VERSIONS)
 
 

@@ -128,7 +128,12 @@ def _rebuild(
     bad = invalid_observation_rows(obs.join(newest_snapshot_keys(obs), list(SNAPSHOT_KEY), "left_semi"))
     if not bad.isEmpty():
         raise ValueError("bronze observations hold a row that does not type")
-    write_partitioned(version_rows(obs), paths.silver, replace_changed=series is not None)
+    write_partitioned(
+        version_rows(obs, ordered=True),
+        paths.silver,
+        replace_changed=series is not None,
+        range_partition=False,
+    )
     silver = read_partitioned(spark, paths.silver, schemas.VERSIONS)
     if series is not None:
         silver = silver.join(series, "series_id", "left_semi")

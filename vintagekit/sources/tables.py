@@ -44,19 +44,22 @@ def write_partitioned(
     path: str,
     replace_changed: bool = True,
     sort_by: Sequence[str] = ("series_id", "observation_date", "valid_from"),
+    range_partition: bool = True,
 ) -> None:
     """Write versions with one folder per series_id.
 
     With ``replace_changed`` only the series present in ``df`` are replaced
     (dynamic partition overwrite); every other series' folder stays as it
-    was. Otherwise the whole folder is replaced.
+    was. Otherwise the whole folder is replaced. Pass
+    ``range_partition=False`` when ``df`` is already range-partitioned on
+    the observation key.
     """
     # Range partitioning keeps each task on a few neighbouring series (few
     # files per folder) while a very large series is split across tasks
     # instead of landing whole in one.
+    out = df.repartitionByRange("series_id", "observation_date") if range_partition else df
     writer = (
-        df.repartitionByRange("series_id", "observation_date")
-        .sortWithinPartitions(*sort_by)
+        out.sortWithinPartitions(*sort_by)
         .write.option("compression", COMPRESSION)
         .partitionBy("series_id")
     )
