@@ -183,3 +183,25 @@ def test_stream_ingest_equals_batch(spark, scratch):
     assert scan_snapshots(spark, stream_lake, "observations").count() == scan_snapshots(
         spark, Lake(write_root=f"{scratch}/batch-lake"), "observations"
     ).count()
+
+
+def test_stream_lookup_answers_equal_batch_after_restart(spark, data_root, scratch):
+    from vintagekit.operators.versions import point_in_time_join
+    from vintagekit.plans import jobs
+    from vintagekit.streaming.jobs import stream_lookup_answers
+
+    folder = str(data_root / "sf0.001")
+    hist = jobs._versions(spark, folder)
+    lookups = spark.read.schema(schemas.LOOKUPS).parquet(f"{folder}/asof_lookups.parquet")
+    landing = f"{scratch}/lookups"
+    parts = lookups.randomSplit([1.0, 1.0, 1.0], seed=3)
+    for i, part in enumerate(parts[:2]):
+        part.coalesce(1).write.parquet(f"{landing}/part={i}")
+    root = f"{scratch}/answers"
+    stream_lookup_answers(spark, landing + "/*", hist, root, files_per_batch=1)
+    # Restart after a third file lands: earlier answers are not repeated.
+    parts[2].coalesce(1).write.parquet(f"{landing}/part=2")
+    got = stream_lookup_answers(spark, landing + "/*", hist, root, files_per_batch=1)
+    want = point_in_time_join(lookups, hist)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
