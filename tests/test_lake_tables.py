@@ -112,3 +112,34 @@ def test_point_in_time_join_keeps_every_lookup(spark, data_root):
     assert answers.select("lookup_id").distinct().count() == lookups.count()
     headlines = jobs.lookup_headlines_job(spark, folder)
     assert headlines.select("lookup_id").distinct().count() == lookups.count()
+
+
+def test_approx_summary_within_rank_tolerance(spark, data_root):
+    from vintagekit.operators import revisions
+
+    folder = str(data_root / "sf0.01")
+    rev = jobs._revisions(spark, folder)
+    cal = jobs._calendar(spark, folder)
+    measures = jobs._measures(spark, folder)
+    exact = {r.series_id: r for r in revisions.revision_summary(rev, cal, measures).collect()}
+    approx = {r.series_id: r for r in revisions.approx_revision_summary(rev, cal, measures).collect()}
+    assert exact.keys() == approx.keys()
+    mature = revisions.mature_revisions(rev, revisions.newest_vintage(cal)).select(
+        "series_id", F.abs("revision").alias("a")
+    )
+    values = {}
+    for r in mature.collect():
+        values.setdefault(r.series_id, []).append(r.a)
+    for sid, e in exact.items():
+        a = approx[sid]
+        assert a.observations == e.observations and a.largest_revision == e.largest_revision
+        n = e.observations
+        got = a.median_abs_revision
+        if n <= 100:
+            assert abs(got - e.median_abs_revision) < 1e-12
+            continue
+        ordered = sorted(values[sid])
+        ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
+        assert ranks, sid
+        tolerance = max(1, n // 100)
+        assert any(abs(r - (n + 1) / 2) <= tolerance for r in ranks), sid
