@@ -37,9 +37,12 @@ def _listed(spans: Column) -> Column:
 
 def _summary(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """Counts of some kinds of span, a digest of those, and all spans as text."""
-    counts = [F.size(F.filter("spans", lambda x, kind=kind: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     certain = F.filter("spans", lambda x: x["kind"].isin(*kinds))
-    return found.select("doc_id", *counts, F.sha2(_listed(certain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, kinds), F.sha2(_listed(certain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
