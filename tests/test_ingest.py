@@ -1,8 +1,8 @@
 """Load scenarios: landed pages to snapshots, statuses and reruns.
 
-The pages below are made up for the test: one series whose first release
-(2024-01-10) has one period and whose second release (2024-02-08) revises it
-and adds another.
+The pages below are made up for the test: a quarterly series of harbour
+traffic. Its first release has two quarters; the second one withdraws the older
+quarter, corrects the newer one and adds a third.
 """
 
 from __future__ import annotations
@@ -18,26 +18,30 @@ from vintagekit import schemas
 from vintagekit.operators import pages as page_ops
 from vintagekit.operators.ingest import load_summary
 from vintagekit.plans.ingest import ingest_landed_pulls, write_snapshots
+from vintagekit.plans.refresh import RefreshPaths
 from vintagekit.sources.lake import Lake, scan_snapshots
+from vintagekit.sources.tables import read_partitioned
 from vintagekit.streaming.jobs import stream_page_audit, stream_snapshot_ingest
 
-T = _dt.datetime(2024, 2, 9, 6, tzinfo=_dt.timezone.utc)
+T = _dt.datetime(2019, 11, 21, 6, tzinfo=_dt.timezone.utc)
 SECOND_RELEASE = [
-    {"realtime_start": "2024-01-10", "realtime_end": "2024-02-07", "date": "2023-12-01", "value": "100.0"},
-    {"realtime_start": "2024-02-08", "realtime_end": "9999-12-31", "date": "2023-12-01", "value": "101.5"},
-    {"realtime_start": "2024-02-08", "realtime_end": "9999-12-31", "date": "2024-01-01", "value": "."},
+    {"realtime_start": "2019-08-21", "realtime_end": "2019-11-19", "date": "2019-01-01", "value": "3817"},
+    {"realtime_start": "2019-11-20", "realtime_end": "9999-12-31", "date": "2019-01-01", "value": "."},
+    {"realtime_start": "2019-08-21", "realtime_end": "2019-11-19", "date": "2019-04-01", "value": "4042"},
+    {"realtime_start": "2019-11-20", "realtime_end": "9999-12-31", "date": "2019-04-01", "value": "4039.5"},
+    {"realtime_start": "2019-11-20", "realtime_end": "9999-12-31", "date": "2019-07-01", "value": "4110"},
 ]
-CALENDAR = ["2024-01-10", "2024-02-08"]
+CALENDAR = ["2019-08-21", "2019-11-20"]
 
 
 def _meta(series_id, notes="Plain notes."):
-    record = {"id": series_id, "realtime_start": "2024-02-09", "realtime_end": "2024-02-09",
-              "title": "Test series", "frequency": "Monthly", "frequency_short": "M",
-              "observation_start": "2023-12-01", "observation_end": "2024-01-01",
-              "units": "Index", "units_short": "Index", "seasonal_adjustment": "Not Seasonally Adjusted",
-              "seasonal_adjustment_short": "NSA", "last_updated": "2024-02-08 07:31:00-05",
+    record = {"id": series_id, "realtime_start": "2019-11-21", "realtime_end": "2019-11-21",
+              "title": "Ships calling at port", "frequency": "Quarterly", "frequency_short": "Q",
+              "observation_start": "2019-01-01", "observation_end": "2019-07-01",
+              "units": "Ships", "units_short": "Ships", "seasonal_adjustment": "Not Seasonally Adjusted",
+              "seasonal_adjustment_short": "NSA", "last_updated": "2019-11-20 10:02:00-05",
               "popularity": 7, "notes": notes}
-    return json.dumps({"realtime_start": "2024-02-09", "realtime_end": "2024-02-09", "seriess": [record]})
+    return json.dumps({"realtime_start": "2019-11-21", "realtime_end": "2019-11-21", "seriess": [record]})
 
 
 def _pull(pull_id, series_id, observations, calendar, as_of=None, notes="Plain notes.", page_size=2, count=None):
@@ -66,33 +70,33 @@ def _status(result):
 
 def test_load_scenarios(spark, scratch):
     lake = _lake(scratch)
-    first_release = [{"realtime_start": "2024-01-10", "realtime_end": "9999-12-31", "date": "2023-12-01", "value": "100.0"}]
+    first_release = [{**row, "realtime_end": "9999-12-31"} for row in SECOND_RELEASE if row["realtime_start"] == CALENDAR[0]]
     first = _pages(spark, _pull("p1", "S", first_release, CALENDAR[:1]))
     got = _status(ingest_landed_pulls(spark, lake, first, "r1", T))["p1"]
-    assert (got.status, got.objects_written, got.rows, got.vintage_through) == ("new", 3, 1, d("2024-01-10"))
+    assert (got.status, got.objects_written, got.rows, got.vintage_through) == ("new", 3, 2, d("2019-08-21"))
 
     again = _status(ingest_landed_pulls(spark, lake, first, "r2", T))["p1"]
     assert (again.status, again.objects_written) == ("current", 0)
 
     second = _pages(spark, _pull("p2", "S", SECOND_RELEASE, CALENDAR))
     new = _status(ingest_landed_pulls(spark, lake, second, "r3", T))["p2"]
-    assert (new.status, new.rows, new.vintage_through) == ("new", 3, d("2024-02-08"))
+    assert (new.status, new.rows, new.vintage_through) == ("new", 5, d("2019-11-20"))
     stored = scan_snapshots(spark, lake, "observations")
     assert stored.select("vintage_through").distinct().count() == 2
 
     forced = _status(ingest_landed_pulls(spark, lake, second, "r4", T, force=True))["p2"]
     assert (forced.status, forced.objects_written) == ("unchanged", 0)
 
-    # As of 2024-01-31 the publisher shows only the first version, clipped.
-    clipped_obs = [{"realtime_start": "2024-01-10", "realtime_end": "2024-01-31", "date": "2023-12-01", "value": "100.0"}]
-    as_of = _pages(spark, _pull("p3", "S", clipped_obs, CALENDAR[:1], as_of="2024-01-31"))
+    # As of 2019-10-02 the publisher shows only the first release, clipped.
+    clipped_obs = [{**row, "realtime_end": "2019-10-02"} for row in first_release]
+    as_of = _pages(spark, _pull("p3", "S", clipped_obs, CALENDAR[:1], as_of="2019-10-02"))
     res = _status(ingest_landed_pulls(spark, lake, as_of, "r5", T))["p3"]
-    assert (res.status, res.vintage_through, res.rows) == ("new", d("2024-01-10"), 1)
+    assert (res.status, res.vintage_through, res.rows) == ("new", d("2019-08-21"), 2)
     res = _status(ingest_landed_pulls(spark, lake, as_of, "r6", T))["p3"]
     assert (res.status, res.objects_written) == ("unchanged", 0)
 
     # Copyright notice in the notes (made up): refused, nothing written.
-    refused = _pages(spark, _pull("p4", "R", SECOND_RELEASE, CALENDAR, notes="(c) COPYRIGHT 2024 Someone"))
+    refused = _pages(spark, _pull("p4", "R", SECOND_RELEASE, CALENDAR, notes="(c) COPYRIGHT 2019 Someone"))
     assert _status(ingest_landed_pulls(spark, lake, refused, "r7", T))["p4"].status == "refused"
     # Observations newer than the calendar: failed, nothing written.
     ahead = _pages(spark, _pull("p5", "A", SECOND_RELEASE, CALENDAR[:1]))
@@ -104,13 +108,13 @@ def test_load_scenarios(spark, scratch):
 
 def test_paging_faults_and_run_summary(spark, scratch):
     rows = _pull("ok", "S", SECOND_RELEASE, CALENDAR, page_size=2)
-    short = _pull("short", "T", SECOND_RELEASE, CALENDAR, count=4)
+    short = _pull("short", "T", SECOND_RELEASE, CALENDAR, count=6)
     moved = _pull("moved", "U", SECOND_RELEASE, CALENDAR)
-    moved = [(p, s, ds, a, o, b.replace('"count": 3', '"count": 4') if o == 2 and ds == "observations" else b, t) for p, s, ds, a, o, b, t in moved]
+    moved = [(p, s, ds, a, o, b.replace('"count": 5', '"count": 6') if o == 2 and ds == "observations" else b, t) for p, s, ds, a, o, b, t in moved]
     empty = _pull("empty", "V", SECOND_RELEASE, CALENDAR, page_size=2)
-    empty = [r for r in empty if not (r[2] == "observations" and r[4] == 2)]
-    empty.append(("empty", "V", "observations", None, 2, json.dumps({"count": 3, "offset": 2, "observations": []}), T))
-    empty.append(("empty", "V", "observations", None, 4, json.dumps({"count": 3, "offset": 4, "observations": SECOND_RELEASE[2:]}), T))
+    empty = [r for r in empty if not (r[2] == "observations" and r[4] > 0)]
+    empty.append(("empty", "V", "observations", None, 2, json.dumps({"count": 5, "offset": 2, "observations": []}), T))
+    empty.append(("empty", "V", "observations", None, 4, json.dumps({"count": 5, "offset": 4, "observations": SECOND_RELEASE[2:]}), T))
     landed = _pages(spark, rows + rows[:1] + short + moved + empty)  # one page delivered twice
     audit = {(r.pull_id, r.dataset): r.problem for r in page_ops.audit_pages(page_ops.parse_pages(landed)).collect()}
     assert audit[("ok", "observations")] is None
@@ -136,7 +140,7 @@ def test_write_snapshots_once(spark, scratch):
     first = _status(write_snapshots(spark, lake, landed, "r1", T))
     assert (first["p1"].written, first["p2"].written, first["p3"].written) == (True, False, False)
     assert first["p3"].sha256 is None
-    assert scan_snapshots(spark, lake, "observations").count() == 3
+    assert scan_snapshots(spark, lake, "observations").count() == 5
     second = _status(write_snapshots(spark, lake, landed, "r2", T))
     assert not any(r.written for r in second.values())
 
@@ -152,7 +156,7 @@ def _landing(spark, scratch, rows, files):
 
 
 def test_stream_page_audit_equals_batch(spark, scratch):
-    rows = _pull("a", "S", SECOND_RELEASE, CALENDAR, page_size=1) + _pull("b", "T", SECOND_RELEASE, CALENDAR, count=5)
+    rows = _pull("a", "S", SECOND_RELEASE, CALENDAR, page_size=1) + _pull("b", "T", SECOND_RELEASE, CALENDAR, count=7)
     rows = rows + rows[:2]
     folder = _landing(spark, scratch, rows, 4)
     root = f"{scratch}/audit"
@@ -164,7 +168,7 @@ def test_stream_page_audit_equals_batch(spark, scratch):
 
 
 def test_stream_ingest_equals_batch(spark, scratch):
-    rows = _pull("a", "S", SECOND_RELEASE, CALENDAR, page_size=1) + _pull("b", "T", SECOND_RELEASE, CALENDAR, count=5)
+    rows = _pull("a", "S", SECOND_RELEASE, CALENDAR, page_size=1) + _pull("b", "T", SECOND_RELEASE, CALENDAR, count=7)
     rows = rows + rows[:1]
     folder = _landing(spark, scratch, rows, 3)
     stream_lake = Lake(write_root=f"{scratch}/stream-lake")
@@ -185,6 +189,66 @@ def test_stream_ingest_equals_batch(spark, scratch):
     ).count()
 
 
+def _land(spark, folder, name, rows):
+    _pages(spark, rows).coalesce(1).write.parquet(f"{folder}/part={name}")
+
+
+def test_stream_ingest_judges_a_pull_again_when_a_page_comes_late(spark, scratch):
+    landing, lake = f"{scratch}/landing", Lake(write_root=f"{scratch}/lake")
+    rows = _pull("a", "S", SECOND_RELEASE, CALENDAR)
+    _land(spark, landing, 0, rows)
+    first = stream_snapshot_ingest(spark, lake, landing + "/*", f"{scratch}/s", "run", T)
+    assert [(r.status, r.objects_written) for r in first.collect()] == [("new", 3)]
+    extra = json.dumps({"count": 5, "offset": 6, "observations": SECOND_RELEASE[:1]})
+    late = [("a", "S", "observations", None, 6, extra, T + _dt.timedelta(days=2))]
+    _land(spark, landing, 1, late)
+    # The restart has another run id, which changes nothing.
+    again = stream_snapshot_ingest(spark, lake, landing + "/*", f"{scratch}/s", "other", T).collect()
+    batch = ingest_landed_pulls(spark, Lake(write_root=f"{scratch}/b"), _pages(spark, rows + late), "run", T).collect()
+    assert [(r.status, r.detail) for r in again] == [(r.status, r.detail) for r in batch]
+    assert again[0].status == "failed"
+
+
+def test_stream_ingest_reports_everything_after_a_crash(spark, scratch, monkeypatch):
+    from vintagekit.streaming import jobs as streams
+
+    landing, lake = f"{scratch}/landing", Lake(write_root=f"{scratch}/lake")
+    _land(spark, landing, 0, _pull("a", "S", SECOND_RELEASE, CALENDAR))
+    write = streams._write_batch
+
+    def crash(df, path, batch_id):
+        if path.endswith("/statuses"):
+            raise RuntimeError("lost")
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(streams, "_write_batch", crash)
+    with pytest.raises(RuntimeError, match="lost"):
+        stream_snapshot_ingest(spark, lake, landing + "/*", f"{scratch}/s", "run", T)
+    monkeypatch.undo()
+    (row,) = stream_snapshot_ingest(spark, lake, landing + "/*", f"{scratch}/s", "run", T).collect()
+    assert (row.status, row.objects_written) == ("new", 3)
+    assert scan_snapshots(spark, lake, "observations").count() == len(SECOND_RELEASE)
+
+
+def test_one_series_that_does_not_type_holds_back_no_other(spark, scratch):
+    landing, seed = f"{scratch}/landing", f"{scratch}/seed"
+    spark.createDataFrame([("S", "a", "value", "u"), ("BAD", "b", "value", "u")], schemas.MEASURES).write.parquet(seed)
+    lake = Lake(write_root=f"{scratch}/lake", measures=seed)
+    # "1d" is made up to be no number.
+    bad = [{**row, "value": "1d"} for row in SECOND_RELEASE]
+    _land(spark, landing, 0, _pull("a", "S", SECOND_RELEASE, CALENDAR) + _pull("b", "BAD", bad, CALENDAR))
+    got = stream_snapshot_ingest(spark, lake, landing + "/*", f"{scratch}/s", "run", T, derived_root=f"{scratch}/d")
+    assert {r.status for r in got.collect()} == {"new"}
+    paths = RefreshPaths(f"{scratch}/d")
+    assert {r.series_id for r in read_partitioned(spark, paths.silver, schemas.VERSIONS).collect()} == {"S"}
+    assert [r.series_id for r in spark.read.parquet(paths.held_back).collect()] == ["BAD"]
+
+
+def test_a_mistyped_location_is_an_error(spark, scratch):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        scan_snapshots(spark, Lake(observations=(f"{scratch}/nope",)), "observations")
+
+
 def test_stream_lookup_answers_equal_batch_after_restart(spark, data_root, scratch):
     from vintagekit.operators.versions import point_in_time_join
     from vintagekit.plans import jobs

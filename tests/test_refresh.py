@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from dataclasses import replace
+
+from pyspark.sql import functions as F
 
 from vintagekit import schemas
 from vintagekit.plans import build
@@ -41,3 +44,24 @@ def test_refresh_matches_full_build(spark, data_root, scratch):
     assert _files(root.replace("file:", "")) == before
     tests = spark.read.parquet(paths.tests)
     assert tests.count() >= 10
+
+
+def test_refresh_drops_what_a_full_build_would_not_have(spark, data_root, scratch):
+    """A series leaves the measures seed, and another one leaves the lake."""
+    folder = str(data_root / "sf0.001")
+    lake = replace(Lake.from_folder(folder), measures=f"{scratch}/seed")
+    measures = spark.read.parquet(f"{folder}/series_measures.parquet")
+    stored = spark.read.parquet(lake.observations[0])
+    unseeded, vanished = (r.series_id for r in measures.join(stored, "series_id", "left_semi").select("series_id").distinct().orderBy("series_id").limit(2).collect())
+    measures.write.parquet(f"{scratch}/seed")
+    root = f"{scratch}/derived"
+    incremental_build(spark, lake, root)
+    measures.where(F.col("series_id") != unseeded).write.parquet(f"{scratch}/seed2")
+    stored.where(F.col("series_id") != vanished).write.parquet(f"{scratch}/observations")
+    now = replace(lake, measures=f"{scratch}/seed2", observations=(f"{scratch}/observations",))
+    silver = refresh_changed_series(spark, now, root)
+    full = build.full_build(spark, now, build.BuildPaths(f"{scratch}/full"))
+    _same(silver.select(*build.VERSION_COLUMNS), full["silver"].select(*build.VERSION_COLUMNS))
+    paths = RefreshPaths(root)
+    _same(read_partitioned(spark, paths.revisions, schemas.REVISIONS), full["revisions"])
+    _same(spark.read.parquet(paths.summary).select(*schemas.SUMMARY_COLUMNS), full["summary"])

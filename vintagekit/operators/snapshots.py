@@ -152,13 +152,33 @@ def approx_lake_inventory(datasets: dict[str, DataFrame], rsd: float = 0.01) ->
     return out
 
 
+def partition_releases(raw_observations: DataFrame) -> DataFrame:
+    """Each stored partition's newest release date; all snapshots in it are pooled."""
+    return raw_observations.groupBy("series_id", "vintage_through").agg(
+        F.max(strict_date("realtime_start", "realtime_start")).alias("newest_release")
+    )
+
+
+def misfiled(partitions: DataFrame) -> DataFrame:
+    """Partitions whose newest release date is not the vintage_through they are filed under."""
+    return partitions.where(~F.col("newest_release").eqNullSafe(F.col("vintage_through")))
+
+
 def snapshot_partition_check(raw_observations: DataFrame) -> DataFrame:
-    """Partitions whose newest release date is not the vintage_through they are
-    filed under; all snapshots sharing a partition are pooled."""
+    return misfiled(partition_releases(raw_observations))
+
+
+def partition_check_record(partitions: DataFrame) -> DataFrame:
+    """One row on a partition check: passed, partitions, mismatches and the first three of them."""
+    wrong = misfiled(partitions)
+    examples = wrong.orderBy("series_id", "vintage_through").limit(3)
+    examples = examples.agg(F.sort_array(F.collect_list(F.struct(*partitions.columns))).alias("examples"))
+    counts = partitions.agg(F.count(F.lit(1)).alias("partitions"))
+    # Three tables of one row each.
     return (
-        raw_observations.groupBy("series_id", "vintage_through")
-        .agg(F.max(strict_date("realtime_start", "realtime_start")).alias("newest_release"))
-        .where(~F.col("newest_release").eqNullSafe(F.col("vintage_through")))
+        counts.crossJoin(wrong.agg(F.count(F.lit(1)).alias("mismatches")))
+        .crossJoin(examples)
+        .select((F.col("mismatches") == 0).alias("passed"), "partitions", "mismatches", "examples")
     )
 
 

@@ -124,7 +124,11 @@ def type_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def newest_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each series' newest observations snapshot."""
-    return snapshots.newest_snapshot(_raw(spark, folder))
+    rows = snapshots.newest_snapshot(_raw(spark, folder))
+    return rows.select(
+        "series_id", "vintage_through", "date", "realtime_end", "realtime_start", "value",
+        "_run_id", "_ingested_at", "_content_sha256", "_source", "_as_of",
+    )
 
 
 def release_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,8 +151,13 @@ def approx_lake_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.approx_lake_inventory(_all_raw(spark, folder))
 
 
-def snapshot_partition_check_job(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshots.snapshot_partition_check(_raw(spark, folder))
+def snapshot_partition_check_job(spark: SparkSession, folder: str, record: str | None = None) -> DataFrame:
+    """Misfiled partitions; the check's outcome is written to ``record`` as one row."""
+    path = fresh_work_dir(spark, "partition-check")
+    snapshots.partition_releases(_raw(spark, folder)).write.parquet(f"{path}/partitions")
+    partitions = spark.read.parquet(f"{path}/partitions")
+    snapshots.partition_check_record(partitions).write.parquet(record or f"{path}/record")
+    return snapshots.misfiled(partitions)
 
 
 def source_freshness_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,16 +207,16 @@ def point_in_time_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
     return versions.point_in_time_lookup(_versions(spark, folder), AS_OF_DAY)
 
 
-def rewind_clipped_job(spark: SparkSession, folder: str) -> DataFrame:
+def rewind_clipped_job(spark: SparkSession, folder: str, calendar: str | None = None) -> DataFrame:
+    """The history as clipped to the rewind day; the release calendar, cut to
+    the same day, is written to ``calendar``."""
+    calendar = calendar or f"{fresh_work_dir(spark, 'rewound')}/release_calendar"
+    versions.rewind_calendar(_calendar(spark, folder), REWIND_DAY).write.parquet(calendar)
     return versions.rewind_clipped(_versions(spark, folder), REWIND_DAY).select(
         "series_id", "observation_date", "value", "valid_from", "valid_to"
     )
 
 
-def rewind_clipped_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.rewind_calendar(_calendar(spark, folder), REWIND_DAY)
-
-
 def rewind_open_job(spark: SparkSession, folder: str) -> DataFrame:
     return versions.rewind_open(_versions(spark, folder), REWIND_DAY).select(
         "series_id", "observation_date", "value", "valid_from", "valid_to"
@@ -495,9 +504,7 @@ def write_partitioned_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_page_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     from vintagekit.streaming.jobs import stream_page_audit
 
-    return stream_page_audit(
-        spark, folder, fresh_work_dir(spark, "page-audit"), pattern="landed_pages.parquet"
-    )
+    return stream_page_audit(spark, _lake(folder).landed_pages, fresh_work_dir(spark, "page-audit"))
 
 
 def stream_lookup_answers_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -506,9 +513,7 @@ def stream_lookup_answers_job(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(folder)
     root = fresh_work_dir(spark, "lookups")
     silver = build.build_observation_versions(spark, lake, f"{root}/silver")
-    return stream_lookup_answers(
-        spark, folder, silver, f"{root}/stream", pattern="asof_lookups.parquet"
-    )
+    return stream_lookup_answers(spark, lake.lookups, silver, f"{root}/stream")
 
 
 def stream_snapshot_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -519,10 +524,9 @@ def stream_snapshot_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return stream_snapshot_ingest(
         spark,
         lake,
-        folder,
+        lake.landed_pages,
         f"{root}/stream",
         RUN_ID,
         RUN_AT,
         derived_root=f"{root}/derived",
-        pattern="landed_pages.parquet",
     )

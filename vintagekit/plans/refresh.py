@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagekit import schemas
-from vintagekit.config import SNAPSHOT_KEY
+from vintagekit.config import OBSERVATION_KEY, SNAPSHOT_KEY, fresh_work_dir
 from vintagekit.operators.checks import (
     annotate_versions,
     check_calendar_used,
@@ -42,6 +42,8 @@ from vintagekit.plans.build import invalid_observation_rows, summary_rows, versi
 from vintagekit.sources.lake import Lake, read_measures, scan_snapshots
 from vintagekit.sources.tables import publish_table, read_partitioned, write_partitioned
 
+VERSION_ORDER = (*OBSERVATION_KEY, "valid_from")
+
 
 @dataclass(frozen=True)
 class RefreshPaths:
@@ -69,6 +71,10 @@ class RefreshPaths:
     def seed_state(self) -> str:
         return f"{self.root}/_state/measures"
 
+    @property
+    def held_back(self) -> str:
+        return f"{self.root}/_state/held_back"
+
     @property
     def tests(self) -> str:
         return f"{self.root}/_state/data_tests"
@@ -118,16 +124,43 @@ def _raw(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     return {d: scan_snapshots(spark, lake, d) for d in ("observations", "vintage_dates", "series")}
 
 
+def _without(spark: SparkSession, path: str, schema, gone: DataFrame, sort_by: Sequence[str]) -> None:
+    """Take series out of a partitioned table. Spark replaces folders only by
+    new rows, so the rows of all other series are written anew; that is rare."""
+    stored = read_partitioned(spark, path, schema)
+    if stored.join(gone, "series_id", "left_semi").isEmpty():
+        return
+    keep = fresh_work_dir(spark, "kept-series")
+    stored.join(gone, "series_id", "left_anti").write.parquet(keep)
+    write_partitioned(spark.read.schema(schema).parquet(keep), path, replace_changed=False, sort_by=sort_by)
+
+
 def _rebuild(
-    spark: SparkSession, lake: Lake, paths: RefreshPaths, series: DataFrame | None
+    spark: SparkSession,
+    lake: Lake,
+    paths: RefreshPaths,
+    raw: dict[str, DataFrame],
+    measures: DataFrame,
+    series: DataFrame | None,
+    hold_back: bool,
 ) -> None:
-    raw = _raw(spark, lake)
+    """Build ``series`` (all if None) from one listing of the lake, and record its state.
+
+    A series whose newest snapshot holds a row that does not type stops the
+    build. With ``hold_back`` it keeps its earlier rows and state instead, and
+    is listed in ``paths.held_back``.
+    """
     obs = raw["observations"]
     if series is not None:
         obs = obs.join(series, "series_id", "left_semi")
     bad = invalid_observation_rows(obs.join(newest_snapshot_keys(obs), list(SNAPSHOT_KEY), "left_semi"))
-    if not bad.isEmpty():
-        raise ValueError("bronze observations hold a row that does not type")
+    held = bad.select("series_id").distinct().checkpoint(eager=True)
+    if not held.isEmpty():
+        if not hold_back:
+            raise ValueError("bronze observations hold a row that does not type")
+        obs = obs.join(held, "series_id", "left_anti")
+        series = None if series is None else series.join(held, "series_id", "left_anti").checkpoint(eager=True)
+    held.write.mode("overwrite").parquet(paths.held_back)
     write_partitioned(
         version_rows(obs, ordered=True),
         paths.silver,
@@ -136,34 +169,42 @@ def _rebuild(
     )
     silver = read_partitioned(spark, paths.silver, schemas.VERSIONS)
     if series is not None:
-        silver = silver.join(series, "series_id", "left_semi")
-    measures = read_measures(spark, lake.measures)
+        built = obs.select("series_id").distinct()
+        _without(spark, paths.silver, schemas.VERSIONS, series.join(built, "series_id", "left_anti"), VERSION_ORDER)
+        silver = read_partitioned(spark, paths.silver, schemas.VERSIONS).join(series, "series_id", "left_semi")
     dimension = series_dimension(measures, series_catalog(raw["series"]))
     revisions = release_revisions(silver, dimension).select(*REVISION_COLUMNS)
     write_partitioned(
         revisions,
         paths.revisions,
         replace_changed=series is not None,
-        sort_by=("series_id", "observation_date"),
+        sort_by=OBSERVATION_KEY,
     )
+    if series is not None:
+        left = silver.select("series_id").distinct().join(dimension, "series_id", "left_semi")
+        _without(spark, paths.revisions, schemas.REVISIONS, series.join(left, "series_id", "left_anti"), OBSERVATION_KEY)
     all_revisions = read_partitioned(spark, paths.revisions, schemas.REVISIONS)
     summary = summary_rows(spark, lake, all_revisions)
     publish_table(summary, paths.summary, ["series_id"])
-    series_state(raw).write.mode("overwrite").parquet(paths.series_state)
+    state = series_state(raw).join(held, "series_id", "left_anti")
+    if series is not None:
+        state = state.unionByName(spark.read.parquet(paths.series_state).join(held, "series_id", "left_semi"))
+    state.checkpoint(eager=True).write.mode("overwrite").parquet(paths.series_state)
     seed_state(measures).write.mode("overwrite").parquet(paths.seed_state)
     run_data_tests(spark, lake, paths).write.mode("overwrite").parquet(paths.tests)
 
 
-def incremental_build(spark: SparkSession, lake: Lake, root: str) -> None:
+def incremental_build(spark: SparkSession, lake: Lake, root: str, hold_back: bool = False) -> None:
     """A full build in the refreshable layout, recording its state."""
-    _rebuild(spark, lake, RefreshPaths(root), None)
+    _rebuild(spark, lake, RefreshPaths(root), _raw(spark, lake), read_measures(spark, lake.measures), None, hold_back)
 
 
 def refresh_changed_series(
-    spark: SparkSession, lake: Lake, root: str, backfill: Sequence[str] = ()
+    spark: SparkSession, lake: Lake, root: str, backfill: Sequence[str] = (), hold_back: bool = False
 ) -> DataFrame:
     """Rebuild the series whose state moved since the recorded build, or that
-    are listed in ``backfill``; return the refreshed silver table."""
+    are listed in ``backfill``; return the refreshed silver table. With
+    ``hold_back`` series that do not type keep their earlier rows."""
     paths = RefreshPaths(root)
     raw = _raw(spark, lake)
     measures = read_measures(spark, lake.measures)
@@ -187,7 +228,7 @@ def refresh_changed_series(
             changed = changed.unionByName(listed).distinct()
     changed = changed.checkpoint(eager=True)
     if not changed.isEmpty():
-        _rebuild(spark, lake, paths, changed)
+        _rebuild(spark, lake, paths, raw, measures, changed, hold_back)
     return read_partitioned(spark, paths.silver, schemas.VERSIONS)
 
 

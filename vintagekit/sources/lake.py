@@ -10,6 +10,7 @@ unioned by column name, so files from different writer versions line up.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
@@ -63,28 +64,27 @@ class Lake:
         """The same lake without the snapshots one ingest run wrote."""
         return replace(self, exclude_run=run_id)
 
-    def dataset_paths(self, dataset: str) -> list[str]:
-        paths = list(getattr(self, dataset))
-        if self.write_root:
-            paths.append(f"{self.write_root}/{dataset}")
-        return paths
 
-
-def _read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """One location with a declared schema; None when nothing is stored there."""
+def _read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """Snapshots appended under the write root; None before the first one."""
     try:
-        # A folder given at its root discovers series_id=/vintage_through=
-        # partitions; the declared schema fixes their types.
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
-def read_locations(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
-    """Union of every existing location, by name; empty when none exists."""
-    frames = [df for df in (_read_parquet(spark, p, schema) for p in paths) if df is not None]
+def read_locations(
+    spark: SparkSession, paths: Sequence[str], schema: T.StructType, appended: str | None = None
+) -> DataFrame:
+    """Union of all locations, by name. A location in ``paths`` must exist;
+    ``appended`` need not, as nothing may have been written there yet."""
+    # A folder given at its root discovers series_id=/vintage_through=
+    # partitions; the declared schema fixes their types.
+    frames = [spark.read.schema(schema).parquet(p) for p in paths]
+    if appended and (df := _read_appended(spark, appended, schema)) is not None:
+        frames.append(df)
     if not frames:
         return spark.createDataFrame([], schema)
     out = frames[0]
@@ -99,7 +99,8 @@ def scan_snapshots(spark: SparkSession, lake: Lake, dataset: str = "observations
     Columns beyond the declared ones are dropped and missing ones read as
     NULL; partition columns keep their declared types.
     """
-    rows = read_locations(spark, lake.dataset_paths(dataset), schemas.RAW[dataset])
+    appended = f"{lake.write_root}/{dataset}" if lake.write_root else None
+    rows = read_locations(spark, getattr(lake, dataset), schemas.RAW[dataset], appended)
     if lake.exclude_run is not None:
         rows = rows.where(~F.col("_run_id").eqNullSafe(F.lit(lake.exclude_run)))
     if lake.as_stored_on is not None:
