@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +22,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vintagekit.llm.text import slices
+
 #: How the vocabulary's authors split text before merging.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _ODD_SPACE = re.compile(r"\s | \s|^ | $")
 _BETWEEN = re.compile(r"(?<=\S)(?= \S)")
-#: Entries a task keeps; beyond it starts afresh.
-_KEPT = 400_000
+#: Pieces and words a task keeps; with more it starts afresh.
+_KEPT = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -153,7 +156,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content.value)
         for batch in batches:
-            yield pa.record_batch([batch["doc_id"], pa.array([encoder(x.as_py() or "") for x in batch["text"]], pa.binary())], names=["doc_id", "tokens"])
+            for a, b, data, offsets in slices(batch["text"]):
+                tokens = [encoder(data[x:y].tobytes().decode()) for x, y in pairwise(offsets.tolist())]
+                yield pa.record_batch([batch["doc_id"].slice(a, b - a), pa.array(tokens, pa.binary())], names=["doc_id", "tokens"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, "doc_id bigint, tokens binary")
 
@@ -168,7 +173,9 @@ def decode_documents(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         string = _vocabulary(content.value).strings.__getitem__
         for batch in batches:
-            texts = [b"".join(map(string, np.frombuffer(x.as_py() or b"", dtype="<u4").tolist())).decode(errors="replace") for x in batch["tokens"]]
-            yield pa.record_batch([batch["doc_id"], batch["tokens"], pa.array(texts, pa.string())], names=["doc_id", "tokens", "text"])
+            for a in range(0, len(batch), 500):
+                part = batch.slice(a, 500)
+                texts = [b"".join(map(string, np.frombuffer(x.as_py() or b"", dtype="<u4").tolist())).decode(errors="replace") for x in part["tokens"]]
+                yield pa.record_batch([part["doc_id"], part["tokens"], pa.array(texts, pa.string())], names=["doc_id", "tokens", "text"])
 
     return tokens.select("doc_id", "tokens").mapInArrow(decode, "doc_id bigint, tokens binary, text string")

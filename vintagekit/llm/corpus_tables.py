@@ -29,12 +29,12 @@ def gather_table(
 ) -> np.ndarray:
     """The table that ``fill(table, batch)`` makes of all rows; zeros for none.
 
-    ``cells`` is a multiple of 256. ``combine`` joins the tables of two tasks
+    ``cells`` is a multiple of 256, and no cell is negative. ``combine`` joins the tables of two tasks
     and must leave a cell as it is when the other one is zero.
     """
 
     def blocks(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(list(parts), pa.int32()), pa.array([x.tobytes() for x in parts.values()], pa.binary())], names=["block", "cells"])
+        return pa.record_batch([pa.array(list(parts), pa.int32()), pa.array([_pack(x) for x in parts.values()], pa.binary())], names=["block", "cells"])
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(cells, dtype=dtype)
@@ -46,16 +46,26 @@ def gather_table(
         parts: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, x in zip(batch["block"].to_pylist(), batch["cells"].to_pylist(), strict=True):
-                part = np.frombuffer(x, dtype=dtype)
+                part = _unpack(x, dtype)
                 parts[k] = combine(parts[k], part) if k in parts else part
         yield blocks(parts)
 
     table = np.zeros((_BLOCKS, cells // _BLOCKS), dtype=dtype)
     for row in rows.mapInArrow(of_task, _SCHEMA).repartition(_BLOCKS, "block").mapInArrow(of_block, _SCHEMA).collect():
-        table[row.block] = np.frombuffer(bytes(row.cells), dtype=dtype)
+        table[row.block] = _unpack(bytes(row.cells), dtype)
     return table.reshape(-1)
 
 
+def _pack(part: np.ndarray) -> bytes:
+    """Cells of no sign in the narrowest type that holds them, behind its width."""
+    narrow = part.astype(np.min_scalar_type(int(part.max())))
+    return bytes([narrow.itemsize]) + narrow.tobytes()
+
+
+def _unpack(part: bytes, dtype: type) -> np.ndarray:
+    return np.frombuffer(part, dtype=f"u{part[0]}", offset=1).astype(dtype)
+
+
 class Sieve:
     """A bitmap of fixed size that rules out most keys that are not in a set.
 

@@ -56,18 +56,19 @@ def _linked(spans: DataFrame, scope: int) -> DataFrame:
     """Weak spans that stand with their complements: row, kind, start, end.
 
     An identifier or a random-looking word needs the other one within the
-    scope; an endpoint needs both. The join meets only spans of one text whose
+    scope; an endpoint needs both. What is reported anyway is not reported twice. The join meets only spans of one text whose
     stretches of ``scope`` characters are neighbours.
     """
     role = F.element_at(F.create_map(*(F.lit(x) for k, r in ROLES.items() for x in (KINDS.index(k), r))), F.col("kind"))
     spans = spans.withColumn("role", role)
     reach = F.sequence(F.floor((F.greatest(F.col("start") - scope, F.lit(0))) / scope), F.floor((F.col("end") + scope) / scope))
     weak = spans.where(F.col("kind") >= len(STRONG)).withColumn("stretch", F.explode(reach))
-    near = spans.select("row", F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor((F.col("end") - 1) / scope))).alias("stretch"), F.col("role").alias("other"), F.col("start").alias("from"), F.col("end").alias("to"))
-    met = weak.join(near, ["row", "stretch"]).where((F.col("role") != F.col("other")) & (F.col("from") - F.col("end") <= scope) & (F.col("start") - F.col("to") <= scope))
-    met = met.groupBy("row", "kind", "start", "end", "role").agg(F.max((F.col("other") == "secret").cast("int")).alias("secret"), F.max((F.col("other") == "identifier").cast("int")).alias("identifier"))
+    near = spans.select("row", F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor((F.col("end") - 1) / scope))).alias("stretch"), F.col("role").alias("other"), F.col("start").alias("from"), F.col("end").alias("to"), (F.col("kind") < len(STRONG)).alias("strong"))
+    covered = F.col("strong") & (F.col("from") < F.col("end")) & (F.col("start") < F.col("to"))
+    met = weak.join(near, ["row", "stretch"]).where((F.col("from") - F.col("end") <= scope) & (F.col("start") - F.col("to") <= scope)).where(covered | (F.col("role") != F.col("other")))
+    met = met.groupBy("row", "kind", "start", "end", "role").agg(F.max((F.col("other") == "secret").cast("int")).alias("secret"), F.max((F.col("other") == "identifier").cast("int")).alias("identifier"), F.max(covered.cast("int")).alias("covered"))
     complete = F.when(F.col("role") == "endpoint", F.col("secret") + F.col("identifier") == 2).when(F.col("role") == "secret", F.col("identifier") == 1).otherwise(F.col("secret") == 1)
-    return met.where(complete).select("row", "kind", "start", "end")
+    return met.where(complete & (F.col("covered") == 0)).select("row", "kind", "start", "end")
 
 
 def find_credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagekit.llm.components import components
@@ -25,9 +25,12 @@ WIDTH = 5
 #: Two sets are linked when 100 times their overlap is at least this many times their union.
 PERCENT = 80
 #: Cells of the table of n-gram frequencies that gives the common order.
-_CELLS = 1 << 21
+_CELL_BITS = 22
+_CELLS = 1 << _CELL_BITS
 #: Up to so many documents that share an n-gram, all their pairs are candidates at once.
 _SMALL = 8
+#: Of more documents, each is first paired with so many of them only.
+_HEADS = 4
 #: Documents compared with one other document in one go.
 _MEMBERS = 64
 
@@ -54,7 +57,7 @@ def _count(table: np.ndarray, batch: pa.RecordBatch) -> None:
     for _, _, data, offsets in slices(batch["text"]):
         words = Words(data, offsets, lower=True)
         runs = windows(words.hashes(), WIDTH)[words.room()[: max(0, len(words.start) - WIDTH + 1)] >= WIDTH]
-        table += np.bincount((runs >> np.uint64(64 - 21)).astype(np.int64), minlength=_CELLS).astype(table.dtype)
+        table += np.bincount((runs >> np.uint64(64 - _CELL_BITS)).astype(np.int64), minlength=_CELLS).astype(table.dtype)
 
 
 def frequency_levels(docs: DataFrame) -> np.ndarray:
@@ -65,12 +68,12 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
     """
     table = gather_table(docs.select("text"), _count, _CELLS, np.uint32)
     usual = max(1.0, float(table.mean()))
-    return np.clip(np.ceil(np.log2(np.maximum(table, 1) / (usual + 6 * usual**0.5 + 8))), 0, 63).astype(np.uint64)
+    return np.clip(np.ceil(np.log2(np.maximum(table, 1) / (usual + 4 * usual**0.5 + 4))), 0, 63).astype(np.uint64)
 
 
 def _ordered(levels: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
     """The distinct n-grams, rare ones first."""
-    rare = levels[(ngrams >> np.uint64(64 - 21)).astype(np.int64)] << np.uint64(_KEPT_BITS)
+    rare = levels[(ngrams >> np.uint64(64 - _CELL_BITS)).astype(np.int64)] << np.uint64(_KEPT_BITS)
     return np.unique(rare | (mix(ngrams) >> np.uint64(64 - _KEPT_BITS)))
 
 
@@ -112,7 +115,7 @@ def _meetings(lists: DataFrame) -> DataFrame:
     """Candidate pairs of documents that share an n-gram near their beginnings.
 
     ``lists`` has ngram, doc, n. For few documents all pairs (a, b) come out,
-    b above a. For more, each is paired with the first, and comes out once
+    b above a. For more, each is paired with the first ones, and comes out once
     more with the n-gram, for a second look at those which stay apart.
     """
 
@@ -139,13 +142,15 @@ def _meetings(lists: DataFrame) -> DataFrame:
                     close()
                     now, held, long = gram, [(doc, n)], False
                 elif long:
-                    out += [(None, held[0][0], doc, held[0][1], n), (gram, doc, None, n, None)]
+                    out += [(None, x, doc, m, n) for x, m in held[:_HEADS]]
+                    out.append((gram, doc, None, n, None))
                 elif len(held) < _SMALL:
                     held.append((doc, n))
                 else:
                     long = True
-                    out += [(None, held[0][0], x, held[0][1], m) for x, m in [*held[1:], (doc, n)]]
-                    out += [(gram, x, None, m, None) for x, m in [*held, (doc, n)]]
+                    held.append((doc, n))
+                    out += [(None, x, y, k, m) for i, (x, k) in enumerate(held[:_HEADS]) for y, m in held[i + 1 :]]
+                    out += [(gram, x, None, m, None) for x, m in held]
             if len(out) > 50_000:
                 yield pa.record_batch([pa.array(x, k.type) for x, k in zip(zip(*out, strict=True), schema, strict=True)], schema=schema)
                 out.clear()
@@ -203,25 +208,28 @@ def _sets_of(docs: DataFrame, levels: np.ndarray, wanted: DataFrame) -> DataFram
 
 
 def _verify(docs: DataFrame, levels: np.ndarray, pairs: DataFrame) -> DataFrame:
-    """Those of the candidate pairs (a, b) that are linked."""
-    pairs = work_table(pairs.select("a", "b"), "candidates")
+    """Those of the candidate pairs (a, b), a table, that are linked.
+
+    Each document's set goes once to every document that it is compared with.
+    """
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / _MEMBERS).cast("int").alias("parts"))
-    sets = work_table(_sets_of(docs, levels, pairs.select("a").union(pairs.select("b"))), "ngram-sets")
-    members = pairs.join(parts, "a").select("a", F.pmod(F.hash("b"), "parts").alias("part"), "b")
-    probes = members.select("a", "part").distinct()
-    rows = members.join(sets.withColumnRenamed("doc", "b"), "b").select("a", "part", "b", "ngrams")
-    rows = rows.unionByName(probes.join(sets.withColumnRenamed("doc", "a"), "a").select("a", "part", F.lit(None).cast("bigint").alias("b"), "ngrams"))
+    members = pairs.join(parts, "a").select("a", F.pmod(F.hash("b"), "parts").alias("part"), "b", F.col("b").alias("doc"))
+    probes = members.select("a", "part", F.lit(None).cast("bigint").alias("b"), F.col("a").alias("doc")).distinct()
+    sets = _sets_of(docs, levels, pairs.select("a").union(pairs.select("b")))
+    rows = members.union(probes).join(sets, "doc").select("a", "part", "b", "ngrams")
     ordered = rows.repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").isNotNull(), "ngrams")
     return work_table(ordered.mapInArrow(_walk, "a bigint, b bigint"), "links")
 
 
-def _enough(shared: str = "shared") -> F.Column:
+def _enough(shared: Column) -> Column:
     """Whether a pair that shares so many of its first n-grams can be linked at all.
 
-    Behind the part looked at, a set has fewer than 80 % of its n-grams left.
+    The smaller set has at least 80 % of the larger one's size, and behind the
+    part looked at, a set has fewer than 80 % of its n-grams left.
     """
+    near = 100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m")
     left = F.ceil(F.greatest("n", "m") * PERCENT / 100) - 1
-    return F.col(shared) + left >= F.ceil((F.col("n") + F.col("m")) * PERCENT / (100 + PERCENT))
+    return near & (shared + left >= F.ceil((F.col("n") + F.col("m")) * PERCENT / (100 + PERCENT)))
 
 
 def _between_chiefs(pairs: DataFrame, copies: DataFrame) -> DataFrame:
@@ -233,6 +241,32 @@ def _between_chiefs(pairs: DataFrame, copies: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("low").alias("a"), F.col("high").alias("b")).agg(F.sum("shared").alias("shared"), F.first("n").alias("n"), F.first("m").alias("m"))
 
 
+def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs whose documents are in different components so far."""
+    for side in ("a", "b"):
+        pairs = pairs.join(found.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
+    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b", "shared", "n", "m")
+
+
+def _crowded_pairs(crowds: DataFrame, few: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs in different components that share n-grams which many documents begin with.
+
+    Per n-gram, only documents outside its largest component are paired, with
+    all others, and only if both have enough n-grams in company at all: ``reach``
+    is the most that a document can share with another one.
+    """
+    crowds = crowds.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    alone = few.select(F.col("a").alias("doc"), "shared").union(few.select("b", "shared")).groupBy("doc").agg(F.max("shared").alias("few"))
+    reach = crowds.groupBy("doc").agg(F.count("*").alias("many")).join(alone, "doc", "left").select("doc", (F.col("many") + F.coalesce("few", F.lit(0))).alias("reach"))
+    crowds = work_table(crowds.join(reach, "doc").select("ngram", "doc", "n", "component", "reach"), "crowds")
+    largest = crowds.groupBy("ngram", "component").agg(F.count("*").alias("size")).groupBy("ngram").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"))
+    one = crowds.join(largest.where("groups > 1"), "ngram").where("component != main")
+    other = crowds.select("ngram", F.col("doc").alias("other"), F.col("n").alias("m"), F.col("component").alias("theirs"), F.col("reach").alias("their_reach"))
+    once = (F.col("theirs") == F.col("main")) | (F.col("doc") < F.col("other"))
+    met = one.withColumnRenamed("ngram", "own").join(other, (F.col("own") == F.col("ngram")) & (F.col("component") != F.col("theirs")) & once & _enough(F.least("reach", "their_reach")))
+    return met.groupBy(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("m").alias("m"))
+
+
 def ngram_components(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of five-word runs have a Jaccard similarity of 0.8 or more.
 
@@ -256,27 +290,28 @@ def ngram_components(docs: DataFrame) -> DataFrame:
 
     lists = some.select(F.explode("first").alias("ngram"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"))
     meetings = work_table(_meetings(lists), "meetings")
-    pairs = meetings.where("ngram is null").groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("m").alias("m"))
-    links = _verify(docs, levels, _between_chiefs(pairs, copies).where(_enough()))
-    found = components(links.union(copies))
-
-    # N-grams that many documents begin with: pairs still apart get a second look.
-    crowds = meetings.where("ngram is not null").select("ngram", F.col("a").alias("doc"), "n")
-    crowds = crowds.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    crowds = work_table(crowds, "crowds")
-    largest = crowds.groupBy("ngram", "component").agg(F.count("*").alias("size")).groupBy("ngram").agg(F.max_by("component", "size").alias("main"), F.count("*").alias("groups"))
-    split = largest.where("groups > 1")
-    if not split.isEmpty():
-        one = crowds.join(split, "ngram").where("component != main")
-        other = crowds.select("ngram", F.col("doc").alias("other"), F.col("n").alias("m"), F.col("component").alias("theirs"))
-        near = F.least("n", "m") * 100 >= F.greatest("n", "m") * PERCENT
-        met = one.join(other, "ngram").where((F.col("component") != F.col("theirs")) & ((F.col("theirs") == F.col("main")) | (F.col("doc") < F.col("other"))) & near)
-        met = met.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b"), "n", "m")
-        few = meetings.where("ngram is null").select("a", "b", "n", "m")
-        again = met.groupBy("a", "b").agg(F.count("*").alias("crowded"), F.first("n").alias("n"), F.first("m").alias("m"))
-        again = again.join(few.groupBy("a", "b").agg(F.count("*").alias("few")), ["a", "b"], "left").withColumn("shared", F.col("crowded") + F.coalesce("few", F.lit(0))).select("a", "b", "shared", "n", "m")
-        more = _verify(docs, levels, _between_chiefs(again, copies).where(_enough()))
-        found = components(links.union(copies).union(more))
+    few = meetings.where("ngram is null").groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("m").alias("m"))
+    few = work_table(_between_chiefs(few, copies), "pairs")
+    likely = few.where(_enough(F.col("shared")))
+    first = work_table(likely.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "pairs-tried")
+    links = copies.union(_verify(docs, levels, first))
+    found = components(links)
+
+    # Most documents now are where they belong. Pairs that are still apart are looked at too:
+    # first the other likely ones, then those that meet only where many documents do.
+    crowds = meetings.where("ngram is not null").select("ngram", F.col("a").alias("b"), "n").join(copies.withColumnRenamed("a", "chief"), "b", "left")
+    crowds = crowds.select("ngram", F.coalesce("chief", "b").alias("doc"), "n").distinct()
+    tried = first
+    for crowded in (False, True):
+        rest = _apart(likely, found)
+        if crowded:
+            rest = _crowded_pairs(crowds, few, found).unionByName(_apart(few, found))
+            rest = rest.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.first("n").alias("n"), F.first("m").alias("m")).where(_enough(F.col("shared")))
+        rest = work_table(rest.join(tried, ["a", "b"], "left_anti").select("a", "b"), "pairs-tried")
+        if not rest.isEmpty():
+            tried = tried.union(rest)
+            links = links.union(_verify(docs, levels, rest))
+            found = components(links)
     labelled = sets.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
