@@ -123,7 +123,8 @@ def _vocabulary(content: bytes) -> Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def _encoder(content: bytes) -> PieceEncoder:
+def text_encoder(content: bytes) -> PieceEncoder:
+    """Encodes texts by this module's own merging; one per process."""
     vocabulary = _vocabulary(content)
     special = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
     words: dict[str, list[int]] = {}
@@ -154,7 +155,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     content = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(content.value)
+        encoder = text_encoder(content.value)
         for batch in batches:
             for a, b, data, offsets in slices(batch["text"]):
                 tokens = [encoder(data[x:y].tobytes().decode()) for x, y in pairwise(offsets.tolist())]

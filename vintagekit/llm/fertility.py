@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagekit.llm.bpe import Vocabulary
+from vintagekit.llm.bpe import Vocabulary, text_encoder
 from vintagekit.llm.language import SCRIPTS, letters_of
 from vintagekit.llm.text import Words, mix, slices, windows
-from vintagekit.llm.wavelet import library_encoder
 
 #: For each script: least and most characters per token, most share of byte tokens,
 #: least entropy of the tokens in bits. Vocabularies made from Latin text cut other
@@ -71,7 +70,7 @@ def measure_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     fragments: list[np.ndarray] = []
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(content.value)
+        encoder = text_encoder(content.value)
         if not fragments:
             fragments.append(np.array([x.decode(errors="ignore").encode() != x for x in Vocabulary(content.value).strings]))
         for batch in batches:

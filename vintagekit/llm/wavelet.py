@@ -9,6 +9,7 @@ writes and reads wherever the table lies.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -120,6 +121,8 @@ class WaveletMatrix:
 @lru_cache(maxsize=1)
 def library_encoder(content: bytes) -> PieceEncoder:
     """The tokenizers library's own encoding of each piece of text."""
+    # Spark runs a task per core already; threads for a few short pieces cost more than they save.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(content)
