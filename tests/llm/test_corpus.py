@@ -93,6 +93,7 @@ def test_tokens_equal_the_library_and_decode_to_the_text(docs, texts):
     for k, text in enumerate(texts):
         assert np.frombuffer(found[k].tokens, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
         assert found[k].text == (text or "")
+    assert bpe.encode_and_decode(docs, TOKENIZER).exceptAll(bpe.decode_documents(bpe.encode_documents(docs, TOKENIZER), TOKENIZER)).count() == 0
 
 
 def test_token_shards_give_every_document_back(spark, docs, texts, tmp_path):

@@ -144,6 +144,25 @@ def text_encoder(content: bytes) -> PieceEncoder:
     return PieceEncoder(lambda pieces: [[*ids(x)] for x in pieces])
 
 
+def _decode(tokens: bytes, string: Callable[[int], bytes]) -> str:
+    return b"".join(map(string, np.frombuffer(tokens, dtype="<u4").tolist())).decode(errors="replace")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encode_documents`` and ``decode_documents`` in one pass: doc_id, tokens, and the text that the tokens give."""
+    content = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, string = text_encoder(content.value), _vocabulary(content.value).strings.__getitem__
+        for batch in batches:
+            for a, b, data, offsets in slices(batch["text"]):
+                tokens = [encoder(data[x:y].tobytes().decode()) for x, y in pairwise(offsets.tolist())]
+                texts = pa.array([_decode(x, string) for x in tokens], pa.string())
+                yield pa.record_batch([batch["doc_id"].slice(a, b - a), pa.array(tokens, pa.binary()), texts], names=["doc_id", "tokens", "text"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(both, "doc_id bigint, tokens binary, text string")
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token ids of every text: doc_id and ``tokens``, little-endian unsigned 32-bit integers.
 
@@ -176,7 +195,7 @@ def decode_documents(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for a in range(0, len(batch), 500):
                 part = batch.slice(a, 500)
-                texts = [b"".join(map(string, np.frombuffer(x.as_py() or b"", dtype="<u4").tolist())).decode(errors="replace") for x in part["tokens"]]
+                texts = [_decode(x.as_py() or b"", string) for x in part["tokens"]]
                 yield pa.record_batch([part["doc_id"], part["tokens"], pa.array(texts, pa.string())], names=["doc_id", "tokens", "text"])
 
     return tokens.select("doc_id", "tokens").mapInArrow(decode, "doc_id bigint, tokens binary, text string")

@@ -57,7 +57,8 @@ def _count(table: np.ndarray, batch: pa.RecordBatch) -> None:
     for _, _, data, offsets in slices(batch["text"]):
         words = Words(data, offsets, lower=True)
         runs = windows(words.hashes(), WIDTH)[words.room()[: max(0, len(words.start) - WIDTH + 1)] >= WIDTH]
-        table += np.bincount((runs >> np.uint64(64 - _CELL_BITS)).astype(np.int64), minlength=_CELLS).astype(table.dtype)
+        cells, counts = np.unique((runs >> np.uint64(64 - _CELL_BITS)).astype(np.uint32), return_counts=True)
+        table[cells] += counts.astype(table.dtype)
 
 
 def frequency_levels(docs: DataFrame) -> np.ndarray:
@@ -68,12 +69,12 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
     """
     table = gather_table(docs.select("text"), _count, _CELLS, np.uint32)
     usual = max(1.0, float(table.mean()))
-    return np.clip(np.ceil(np.log2(np.maximum(table, 1) / (usual + 4 * usual**0.5 + 4))), 0, 63).astype(np.uint64)
+    return np.clip(np.ceil(np.log2(np.maximum(table, 1) / (usual + 4 * usual**0.5 + 4))), 0, 63).astype(np.uint8)
 
 
 def _ordered(levels: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
     """The distinct n-grams, rare ones first."""
-    rare = levels[(ngrams >> np.uint64(64 - _CELL_BITS)).astype(np.int64)] << np.uint64(_KEPT_BITS)
+    rare = levels[(ngrams >> np.uint64(64 - _CELL_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(_KEPT_BITS)
     return np.unique(rare | (mix(ngrams) >> np.uint64(64 - _KEPT_BITS)))
 
 

@@ -52,7 +52,7 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text and decode it again: number of tokens, digests of ids and text."""
-    tokens = bpe.decode_documents(bpe.encode_documents(_documents(spark, folder), default_tokenizer()), default_tokenizer())
+    tokens = bpe.encode_and_decode(_documents(spark, folder), default_tokenizer())
     return tokens.select("doc_id", (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
