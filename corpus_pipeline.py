@@ -37,7 +37,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and the text that they decode to."""
-    tokens = bpe.decode_documents(bpe.encode_documents(docs, default_tokenizer()), default_tokenizer())
+    tokens = bpe.encode_and_decode(docs, default_tokenizer())
     return tokens.withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("bigint"))
 
 
