@@ -131,8 +131,14 @@ def revision_rows(spark: SparkSession, lake: Lake, versions: DataFrame) -> DataF
 def build_release_revisions(
     spark: SparkSession, lake: Lake, versions: DataFrame, path: str
 ) -> DataFrame:
-    """Publish the gold revisions table at ``path`` and return it read back."""
-    publish_table(revision_rows(spark, lake, versions), path, REVISIONS_SORT)
+    """Publish the gold revisions table at ``path`` and return it read back.
+
+    The joined rows go to a work table first: range partitioning samples its
+    input, which would run the joins twice.
+    """
+    staged = fresh_work_dir(spark, "revision-rows")
+    revision_rows(spark, lake, versions).write.option("compression", "zstd").parquet(staged)
+    publish_table(read_table(spark, staged, schemas.REVISIONS), path, REVISIONS_SORT)
     return read_table(spark, path, schemas.REVISIONS)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vintagekit import schemas
 from vintagekit.config import checkpoint_root, fresh_work_dir
-from vintagekit.operators import checks, digest, pages, revisions, snapshots, versions
+from vintagekit.operators import ages, checks, digest, pages, revisions, snapshots, versions
 from vintagekit.operators.ingest import load_summary, stamp_lineage
 from vintagekit.plans import build, ingest
 from vintagekit.sources.lake import (
@@ -308,6 +308,28 @@ def lookup_headlines_job(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.lookup_headlines(lookups, _versions(spark, folder), _dimension(spark, folder))
 
 
+def calendar_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pauses in release calendars, those of archived snapshots included."""
+    archived = spark.read.schema(schemas.VINTAGE_DATES).parquet(f"{folder}/archived_vintage_dates.parquet")
+    stored = _raw(spark, folder, "vintage_dates").unionByName(archived)
+    return ages.calendar_gaps(snapshots.release_calendar(stored))
+
+
+def revision_triangle_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ages.revision_triangle(_versions(spark, folder), _calendar(spark, folder))
+
+
+def revision_persistence_job(spark: SparkSession, folder: str) -> DataFrame:
+    history, calendar = _versions(spark, folder).checkpoint(), _calendar(spark, folder)
+    rev, newest = _revisions(spark, folder, history), revisions.newest_vintage(calendar)
+    return ages.revision_persistence(rev, newest, history, calendar, _catalog(spark, folder))
+
+
+def forecast_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
+    newest = revisions.newest_vintage(_calendar(spark, folder))
+    return ages.forecast_revisions(_revisions(spark, folder).checkpoint(), newest)
+
+
 # --- checks ----------------------------------------------------------------
 
 _REQUIRED = ["series_id", "observation_date", "version_number", "valid_from", "valid_to", "is_current"]

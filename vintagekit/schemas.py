@@ -60,6 +60,10 @@ METADATA_FIELDS = [
     "notes",
 ]
 
+# Column of stored metadata snapshots for fields beyond those, as a map. Readers
+# that only need the fields above leave it out.
+OTHER_FIELDS = "_other_fields"
+
 SERIES = T.StructType(
     [
         T.StructField("series_id", _S),
