@@ -115,22 +115,22 @@ def ngram_sets(docs: DataFrame, levels: np.ndarray) -> DataFrame:
 def _meetings(lists: DataFrame) -> DataFrame:
     """Candidate pairs of documents that share an n-gram near their beginnings.
 
-    ``lists`` has ngram, doc, n. For few documents all pairs (a, b) come out,
+    ``lists`` has ngram, doc, n, and the n-gram's place in the document's set. For few documents all pairs (a, b) come out,
     b above a. For more, each is paired with the first ones, and comes out once
     more with the n-gram, for a second look at those which stay apart.
     """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, held, long = None, [], False
-        schema = pa.schema([("ngram", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64()), ("m", pa.int64())])
+        schema = pa.schema([("ngram", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64()), ("m", pa.int64()), ("place", pa.int32())])
         out: list[tuple] = []
 
         def close() -> None:
             if not long:
-                out.extend((None, x, y, n, m) for i, (x, n) in enumerate(held) for y, m in held[i + 1 :] if 100 * min(n, m) >= PERCENT * max(n, m))
+                out.extend((None, x, y, n, m, None) for i, (x, n, _) in enumerate(held) for y, m, _ in held[i + 1 :] if 100 * min(n, m) >= PERCENT * max(n, m))
 
         for batch in batches:
-            grams, docs, sizes = (batch[k].to_numpy() for k in ("ngram", "doc", "n"))
+            grams, docs, sizes, places = (batch[k].to_numpy() for k in ("ngram", "doc", "n", "place"))
             fresh = np.empty(len(grams) + 1, dtype=bool)
             fresh[0] = fresh[-1] = True
             fresh[1:-1] = grams[1:] != grams[:-1]
@@ -138,20 +138,20 @@ def _meetings(lists: DataFrame) -> DataFrame:
             alone = fresh[:-1] & fresh[1:]
             alone[[0, -1]] = False
             rest = np.flatnonzero(~alone)
-            for gram, doc, n in zip(grams[rest].tolist(), docs[rest].tolist(), sizes[rest].tolist(), strict=True):
+            for gram, doc, n, place in zip(*(x[rest].tolist() for x in (grams, docs, sizes, places)), strict=True):
                 if gram != now:
                     close()
-                    now, held, long = gram, [(doc, n)], False
+                    now, held, long = gram, [(doc, n, place)], False
                 elif long:
-                    out += [(None, x, doc, m, n) for x, m in held[:_HEADS]]
-                    out.append((gram, doc, None, n, None))
+                    out += [(None, x, doc, m, n, None) for x, m, _ in held[:_HEADS]]
+                    out.append((gram, doc, None, n, None, place))
                 elif len(held) < _SMALL:
-                    held.append((doc, n))
+                    held.append((doc, n, place))
                 else:
                     long = True
-                    held.append((doc, n))
-                    out += [(None, x, y, k, m) for i, (x, k) in enumerate(held[:_HEADS]) for y, m in held[i + 1 :]]
-                    out += [(gram, x, None, m, None) for x, m in held]
+                    held.append((doc, n, place))
+                    out += [(None, x, y, k, m, None) for i, (x, k, _) in enumerate(held[:_HEADS]) for y, m, _ in held[i + 1 :]]
+                    out += [(gram, x, None, m, None, at) for x, m, at in held]
             if len(out) > 50_000:
                 yield pa.record_batch([pa.array(x, k.type) for x, k in zip(zip(*out, strict=True), schema, strict=True)], schema=schema)
                 out.clear()
@@ -159,7 +159,7 @@ def _meetings(lists: DataFrame) -> DataFrame:
         if out:
             yield pa.record_batch([pa.array(x, k.type) for x, k in zip(zip(*out, strict=True), schema, strict=True)], schema=schema)
 
-    return lists.repartition("ngram").sortWithinPartitions("ngram", "doc").mapInArrow(meet, "ngram bigint, a bigint, b bigint, n bigint, m bigint")
+    return lists.repartition("ngram").sortWithinPartitions("ngram", "doc").mapInArrow(meet, "ngram bigint, a bigint, b bigint, n bigint, m bigint, place int")
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,22 +250,33 @@ def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _crowded_pairs(crowds: DataFrame, few: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs in different components that share n-grams which many documents begin with.
-
-    Per n-gram, only documents outside its largest component are paired, with
-    all others, and only if both have enough n-grams in company at all: ``reach``
-    is the most that a document can share with another one.
+    """Pairs (a, b) in different components that may be linked by n-grams which many documents begin with.
+
+    Take the first n-gram that two linked sets share. Nothing before its place is
+    shared, so behind it both must have room for the whole overlap. Per n-gram,
+    documents outside its largest component are paired with those others that
+    leave such room, if both have enough n-grams in company at all: ``reach`` is
+    the most that a document can share with another one. Pairs whose first
+    common n-gram few documents have are in ``few``.
     """
-    crowds = crowds.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    many = crowds.groupBy("doc").agg(F.count("*").alias("many"))
+    shared = F.col("shared") + F.least(F.coalesce("many_a", F.lit(0)), F.coalesce("many_b", F.lit(0)))
+    rest = _apart(few, found)
+    for side in ("a", "b"):
+        rest = rest.join(many.select(F.col("doc").alias(side), F.col("many").alias(f"many_{side}")), side, "left")
+    rest = rest.where(_enough(shared)).select("a", "b")
+
     alone = few.select(F.col("a").alias("doc"), "shared").union(few.select("b", "shared")).groupBy("doc").agg(F.max("shared").alias("few"))
-    reach = crowds.groupBy("doc").agg(F.count("*").alias("many")).join(alone, "doc", "left").select("doc", (F.col("many") + F.coalesce("few", F.lit(0))).alias("reach"))
-    crowds = work_table(crowds.join(reach, "doc").select("ngram", "doc", "n", "component", "reach"), "crowds")
+    reach = many.join(alone, "doc", "left").select("doc", (F.col("many") + F.coalesce("few", F.lit(0))).alias("reach"))
+    crowds = crowds.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    crowds = work_table(crowds.join(reach, "doc").select("ngram", "doc", "n", (F.col("n") - F.col("place")).alias("room"), "component", "reach"), "crowds")
     largest = crowds.groupBy("ngram", "component").agg(F.count("*").alias("size")).groupBy("ngram").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"))
-    one = crowds.join(largest.where("groups > 1"), "ngram").where("component != main")
-    other = crowds.select("ngram", F.col("doc").alias("other"), F.col("n").alias("m"), F.col("component").alias("theirs"), F.col("reach").alias("their_reach"))
+    one = crowds.join(largest.where("groups > 1"), "ngram").where("component != main").withColumnRenamed("ngram", "own")
+    other = crowds.select("ngram", F.col("doc").alias("other"), F.col("n").alias("m"), F.col("room").alias("their_room"), F.col("component").alias("theirs"), F.col("reach").alias("their_reach"))
     once = (F.col("theirs") == F.col("main")) | (F.col("doc") < F.col("other"))
-    met = one.withColumnRenamed("ngram", "own").join(other, (F.col("own") == F.col("ngram")) & (F.col("component") != F.col("theirs")) & once & _enough(F.least("reach", "their_reach")))
-    return met.groupBy(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("m").alias("m"))
+    fits = (100 + PERCENT) * F.least("room", "their_room") >= PERCENT * (F.col("n") + F.col("m"))
+    met = one.join(other, (F.col("own") == F.col("ngram")) & (F.col("component") != F.col("theirs")) & once & fits & _enough(F.least("reach", "their_reach")))
+    return rest.union(met.select(F.least("doc", "other"), F.greatest("doc", "other"))).distinct()
 
 
 def ngram_components(docs: DataFrame) -> DataFrame:
@@ -289,7 +300,7 @@ def ngram_components(docs: DataFrame) -> DataFrame:
     copies = some.select("set_key", "doc_id").join(classes.where("copies > 1"), "set_key").where("doc_id != chief").select(F.col("chief").alias("a"), F.col("doc_id").alias("b"))
     copies = work_table(copies, "copies")
 
-    lists = some.select(F.explode("first").alias("ngram"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"))
+    lists = some.select(F.posexplode("first").alias("place", "ngram"), F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"))
     meetings = work_table(_meetings(lists), "meetings")
     few = meetings.where("ngram is null").groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("m").alias("m"))
     few = work_table(_between_chiefs(few, copies), "pairs")
@@ -300,14 +311,11 @@ def ngram_components(docs: DataFrame) -> DataFrame:
 
     # Most documents now are where they belong. Pairs that are still apart are looked at too:
     # first the other likely ones, then those that meet only where many documents do.
-    crowds = meetings.where("ngram is not null").select("ngram", F.col("a").alias("b"), "n").join(copies.withColumnRenamed("a", "chief"), "b", "left")
-    crowds = crowds.select("ngram", F.coalesce("chief", "b").alias("doc"), "n").distinct()
+    crowds = meetings.where("ngram is not null").select("ngram", F.col("a").alias("b"), "n", "place").join(copies.withColumnRenamed("a", "chief"), "b", "left")
+    crowds = crowds.select("ngram", F.coalesce("chief", "b").alias("doc"), "n", "place").distinct()
     tried = first
     for crowded in (False, True):
-        rest = _apart(likely, found)
-        if crowded:
-            rest = _crowded_pairs(crowds, few, found).unionByName(_apart(few, found))
-            rest = rest.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.first("n").alias("n"), F.first("m").alias("m")).where(_enough(F.col("shared")))
+        rest = _crowded_pairs(crowds, few, found) if crowded else _apart(likely, found)
         rest = work_table(rest.join(tried, ["a", "b"], "left_anti").select("a", "b"), "pairs-tried")
         if not rest.isEmpty():
             tried = tried.union(rest)
