@@ -162,6 +162,19 @@ def test_personal_data_and_words_that_reveal_it(spark):
     assert clean[10].text == texts[10] and clean[69].text is None
 
 
+def test_revealing_words_are_found_in_the_whole_text(spark):
+    """The name and the address are made up."""
+    far = [f"{prose(20, k)} (Zorblax) {prose(20, k + 50)} “Zorblax” ann.1@mail.example.com, Quux {prose(9, k + 90)}" for k in range(6)]
+    texts = far + [f"{prose(40, k + 200)} Quux" for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = by_id(privacy.find_personal_data(docs))
+    for k in range(6):
+        spans = [(x.kind, texts[k][x.start : x.end]) for x in found[k].spans]
+        assert [x for x in spans if x[0] != "general"] == [("remove", "Zorblax"), ("remove", "Zorblax"), ("email", "ann.1@mail.example.com")]
+        assert ("general", "Quux") not in spans
+    assert not any("Zorblax" in x.text for x in privacy.sanitise_documents(docs).collect())
+
+
 def test_weak_credentials_need_their_complements(spark):
     """All keys and passwords here are made up."""
     opaque = "q7Rt2LmX9vBz4KpW8sNd"

@@ -1,10 +1,11 @@
 """Personal data in texts, and the words that give it away.
 
-Patterns find e-mail and network addresses, card and telephone numbers. Words
-that stand near such an entity can reveal it even when it is gone. How much a
-word reveals is estimated from the corpus: an entity e that n of N documents hold
-carries log2(N / n) bits, and a word t reveals all of them but for log2 P(e | t).
-Words that reveal more than a threshold are generalised or removed.
+Patterns find e-mail and network addresses, card and telephone numbers. Other
+words of a text can reveal such an entity even when it is gone. How much a word
+reveals is estimated from the corpus: an entity e that n of N texts hold carries
+log2(N / n) bits, and a word t reveals all of them but for log2 P(e | t). Words
+that reveal more than a threshold are generalised or removed wherever they stand
+in the texts that hold the entity.
 """
 
 from __future__ import annotations
@@ -14,16 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagekit.llm.corpus_tables import Sieve, work_table
 from vintagekit.llm.text import Words, signed, slices
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words on either side of an entity that may give it away.
-NEAR = 5
-#: Different surroundings in which a word must stand near an entity to count as evidence.
+#: Different texts in which a word must occur with an entity to count as evidence.
 SUPPORT = 3
 #: Shares of an entity's information from which a word is generalised or removed.
 GENERALISE, REMOVE = 0.85, 0.95
@@ -33,7 +32,7 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_BARE = np.array([c if c > 127 or chr(c).isalnum() else 0x20 for c in range(256)], dtype=np.uint8)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -70,42 +69,59 @@ def _hash(words: list[str]) -> np.ndarray:
     return signed(Words(np.frombuffer(b"".join(data), dtype=np.uint8), np.cumsum([0, *map(len, data)]), lower=True).hashes())
 
 
-def _surroundings(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """The words near each entity that are no part of one: entity, surroundings, word (as hashes), and where the word stands."""
-    words, found = [(m.start(), m.end()) for m in _WORD.finditer(text)], []
-    starts, ends = (np.array(x) for x in zip(*words, strict=True))
-    part = np.zeros(len(words), dtype=bool)
-    for a, _, b in spans:
-        part[np.searchsorted(ends, a, side="right") : np.searchsorted(starts, b)] = True
-    for a, _, b in spans:
-        first, last = np.searchsorted(ends, a, side="right"), np.searchsorted(starts, b)
-        near = [i for i in range(max(0, first - NEAR), min(len(words), last + NEAR)) if not part[i]]
-        if near:
-            hashes = _hash([text[slice(*words[i])] for i in near])
-            name = int(_hash(["".join(text[a:b].split())])[0])
-            around = int(hashes.view(np.uint64).sum(dtype=np.uint64).view(np.int64))
-            found += [{"entity": name, "around": around, "term": int(h), "start": words[i][0], "end": words[i][1]} for i, h in zip(near, hashes, strict=True)]
-    return found
-
-
-_SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
-_NEAR = "array<struct<entity:bigint,around:bigint,term:bigint,start:bigint,end:bigint>>"
+def _bare_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Words without punctuation, so that a name is the same word wherever it stands in a sentence."""
+    bare = _BARE[data]
+    lead, second = data[:-2], data[1:-1]
+    signs = np.flatnonzero((lead == 0xE2) & (second | 1 == 0x81) | (lead == 0xE3) & (second == 0x80))
+    for k in range(3):
+        bare[signs + k] = 0x20
+    signs = np.flatnonzero(data[:-1] == 0xC2)
+    bare[signs] = bare[signs + 1] = 0x20
+    return Words(bare, offsets, lower=True)
+
+
+def _terms(data: np.ndarray, offsets: np.ndarray, sieve: Sieve | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each different word of each text (as a hash), and the text's place; with a sieve only words that pass it."""
+    words = _bare_words(data, offsets)
+    hashes, doc = signed(words.hashes()), np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
+    if sieve:
+        some = sieve.may_hold(hashes)
+        hashes, doc = hashes[some], doc[some]
+    order = np.lexsort((hashes, doc))
+    hashes, doc = hashes[order], doc[order]
+    new = np.ones(len(doc), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])
+    return hashes[new], doc[new]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
-    near_type = pa.list_(pa.struct([(x, pa.int64()) for x in ("entity", "around", "term", "start", "end")]))
     for batch in batches:
         for a, b, data, offsets in slices(batch["text"]):
             # Every entity holds a digit or an @; most texts have neither.
             marks = np.concatenate([[0], np.cumsum(((data >= 48) & (data <= 57)) | (data == 64))])
-            spans, near = [[] for _ in range(b - a)], [[] for _ in range(b - a)]
+            texts, spans, names = ([None] * (b - a) for _ in range(3))
             for i in np.flatnonzero(np.diff(marks[offsets])).tolist():
                 text = data[offsets[i] : offsets[i + 1]].tobytes().decode()
                 if found := entities(text):
+                    texts[i] = text
                     spans[i] = [{"start": x, "kind": k, "end": y} for x, k, y in found]
-                    near[i] = _surroundings(text, found)
-            yield pa.record_batch([batch["doc_id"].slice(a, b - a), batch["text_key"].slice(a, b - a), pa.array(spans, spans_type), pa.array(near, near_type)], names=["doc_id", "text_key", "spans", "near"])
+                    names[i] = np.unique(_hash(["".join(text[x:y].split()) for x, _, y in found]))
+            columns = [pa.array(texts, pa.string()), pa.array(spans, spans_type), pa.array(names, pa.list_(pa.int64()))]
+            yield pa.record_batch([batch["doc_id"].slice(a, b - a), batch["text_key"].slice(a, b - a), *columns], names=["doc_id", "text_key", "text", "spans", "entities"])
+
+
+def _words_of(holders: DataFrame) -> DataFrame:
+    """Each different word of each text: text_key, term."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, data, offsets in slices(batch["text"]):
+                terms, doc = _terms(data, offsets)
+                yield pa.record_batch([batch["text_key"].slice(a, b - a).take(pa.array(doc)), pa.array(terms)], names=["text_key", "term"])
+
+    return holders.select("text_key", "text").mapInArrow(split, "text_key bigint, term bigint")
 
 
 def _frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -115,32 +131,63 @@ def _frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in slices(batch["text"]):
-                words = Words(data, offsets, lower=True)
-                hashes = signed(words.hashes())
-                some = np.flatnonzero(sieve.value.may_hold(hashes))
-                doc = np.searchsorted(words.first, some, side="right") - 1
-                once = np.unique(np.stack([hashes[some], doc]), axis=1)[0]
-                terms, counts = np.unique(once, return_counts=True)
+                terms, counts = np.unique(_terms(data, offsets, sieve.value)[0], return_counts=True)
                 yield pa.record_batch([pa.array(terms), pa.array(counts.astype(np.int64))], names=["term", "texts"])
 
     return docs.select("text").mapInArrow(count, "term bigint, texts bigint").groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
-def revealing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of entity and word (as hashes) with ``revealed``, the share of the entity's information that the word gives away.
+def revealing_words(docs: DataFrame, found: DataFrame, holders: DataFrame) -> DataFrame:
+    """For each text that holds entities, the words (as hashes) that reveal one of them: text_key, ``terms``.
 
-    ``found`` is what a scan of ``docs`` left: the entities' surroundings. Only
-    pairs above ``GENERALISE`` that occur in ``SUPPORT`` different surroundings.
+    ``found`` is what a scan of ``docs`` left, and ``holders`` has its different
+    texts with entities. ``revealed`` is the share of an entity's information that
+    the word gives away; only words above ``GENERALISE`` are returned.
     """
-    near = found.select("text_key", F.inline("near"))
-    pairs = near.select("entity", "term", "around").distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= SUPPORT)
-    pairs = work_table(pairs, "revealing-candidates")
-    held = near.select("entity", "around").distinct().groupBy("entity").agg(F.count("*").alias("holding"))
-    frequencies = _frequencies(docs, pairs.select("term"))
+    held = holders.select("text_key", F.explode("entities").alias("entity"))
+    # What a word reveals depends only on the texts that hold the entity, so entities of the same texts are judged as one.
+    same = held.groupBy("entity").agg(F.count("*").alias("holding"), F.bit_xor("text_key").alias("group"))
+    groups = held.join(same, "entity").select("text_key", "group", "holding").distinct()
+    terms = _words_of(holders)
     total = found.count()
-    bits = F.log2(F.greatest(F.lit(2.0), F.lit(float(total)) / F.col("holding")))
-    share = 1 + F.log2(F.least(F.lit(1.0), F.col("together") / F.col("texts"))) / bits
-    return pairs.join(frequencies, "term").join(held, "entity").withColumn("revealed", share).where(F.col("revealed") >= GENERALISE).select("entity", "term", "revealed")
+
+    def revealed(together: Column) -> Column:
+        bits = F.log2(F.greatest(F.lit(2.0), F.lit(float(total)) / F.col("holding")))
+        return 1 + F.log2(F.least(F.lit(1.0), together / F.col("texts"))) / bits
+
+    pairs = terms.join(_frequencies(docs, terms.select("term")), "term").join(groups, "text_key")
+    # Most words are too common to reveal the entity even if all its texts held them.
+    pairs = pairs.where(revealed(F.least("holding", "texts")) >= GENERALISE)
+    pairs = pairs.withColumn("together", F.count("*").over(Window.partitionBy("group", "holding", "term"))).where(F.col("together") >= SUPPORT)
+    pairs = pairs.withColumn("revealed", revealed(F.col("together"))).where(F.col("revealed") >= GENERALISE)
+    return pairs.groupBy("text_key").agg(F.collect_list(F.struct("term", "revealed")).alias("terms"))
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All spans of texts: their entities, and every revealing word outside of those."""
+    names = (*KINDS, "general", "remove")
+    spans_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+    for batch in batches:
+        for a, b, data, offsets in slices(batch["text"]):
+            words, out = _bare_words(data, offsets), []
+            hashes, points = signed(words.hashes()), np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+            for i in range(b - a):
+                spans = [(x["start"], x["kind"], x["end"]) for x in batch["spans"][a + i].as_py()]
+                share: dict[int, float] = {}
+                for x in batch["terms"][a + i].as_py() or ():
+                    share[x["term"]] = max(x["revealed"], share.get(x["term"], 0.0))
+                if share:
+                    own = slice(words.first[i], words.first[i + 1])
+                    at = words.first[i] + np.flatnonzero(np.isin(hashes[own], np.array(list(share))))
+                    starts, ends = (points[x[at]] - points[offsets[i]] for x in (words.start, words.end))
+                    covered = np.zeros(points[offsets[i + 1]] - points[offsets[i]] + 1, dtype=np.int64)
+                    for x, _, y in spans:
+                        covered[x + 1 : y + 1] = 1
+                    covered = np.cumsum(covered)
+                    free = covered[starts] == covered[ends]
+                    spans += [(x, len(KINDS) + (share[h] >= REMOVE), y) for x, y, h in zip(starts[free].tolist(), ends[free].tolist(), hashes[at][free].tolist(), strict=True)]
+                out.append([{"kind": names[k], "start": x, "end": y} for x, k, y in sorted(spans)])
+            yield pa.record_batch([batch["text_key"].slice(a, b - a), pa.array(out, spans_type)], names=["text_key", "spans"])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -149,20 +196,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Returns one row per row of ``docs``: doc_id, text_key (a hash of the text)
     and ``spans``: kind, start and end (code points, end exclusive), by start,
     then kind. Kinds are email, ip, card and phone, and after them ``general``
-    and ``remove`` for words near an entity that reveal it. Null and empty
+    and ``remove`` for words that reveal an entity of the text. Null and empty
     texts have no spans. Equal texts have equal spans.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_key"))
-    found = docs.mapInArrow(_scan, f"doc_id bigint, text_key bigint, spans {_SPANS}, near {_NEAR}")
+    found = docs.mapInArrow(_scan, "doc_id bigint, text_key bigint, text string, spans array<struct<start:bigint,kind:int,end:bigint>>, entities array<bigint>")
     found = work_table(found, "personal-data")
-    words = found.select("text_key", F.inline("near")).join(revealing_words(docs, found), ["entity", "term"])
-    words = words.groupBy("text_key", "start", "end").agg(F.max("revealed").alias("revealed"))
-    kind = F.when(F.col("revealed") >= REMOVE, len(KINDS) + 1).otherwise(len(KINDS))
-    words = words.groupBy("text_key").agg(F.collect_list(F.struct("start", kind.cast("int").alias("kind"), "end")).alias("words"))
-    names = F.array(*map(F.lit, (*KINDS, "general", "remove")))
-    spans = F.array_sort(F.concat("spans", F.coalesce("words", F.array().cast(_SPANS))))
-    named = F.transform(spans, lambda x: F.struct(F.element_at(names, x["kind"] + 1).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-    return found.select("doc_id", "text_key", "spans").join(words, "text_key", "left").select("doc_id", "text_key", named.alias("spans"))
+    holders = work_table(found.where("text is not null").drop("doc_id").dropDuplicates(["text_key"]), "texts-with-personal-data")
+    marked = holders.select("text_key", "text", "spans").join(revealing_words(docs, found, holders), "text_key", "left")
+    kinds = "array<struct<kind:string,start:bigint,end:bigint>>"
+    marked = marked.mapInArrow(_mark, f"text_key bigint, spans {kinds}")
+    return found.select("doc_id", "text_key").join(marked, "text_key", "left").select("doc_id", "text_key", F.coalesce("spans", F.array().cast(kinds)).alias("spans"))
 
 
 def _rewrite(text: str, spans: list[dict]) -> str:
