@@ -175,6 +175,15 @@ def test_revealing_words_are_found_in_the_whole_text(spark):
     assert not any("Zorblax" in x.text for x in privacy.sanitise_documents(docs).collect())
 
 
+def test_copies_of_a_text_hide_no_revealing_word(spark):
+    """The name and the address are made up."""
+    texts = [f"{prose(9, k)} Zorblax ann.1@mail.example.com" for k in range(6)] + [prose(20, k + 200) for k in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:1] * 100)), "doc_id bigint, text string")
+    found = by_id(privacy.find_personal_data(docs))
+    for k in (*range(6), 306, 405):
+        assert any(x.kind == "remove" and x.end - x.start == len("Zorblax") for x in found[k].spans)
+
+
 def test_weak_credentials_need_their_complements(spark):
     """All keys and passwords here are made up."""
     opaque = "q7Rt2LmX9vBz4KpW8sNd"

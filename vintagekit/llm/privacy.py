@@ -124,6 +124,21 @@ def _words_of(holders: DataFrame) -> DataFrame:
     return holders.select("text_key", "text").mapInArrow(split, "text_key bigint, term bigint")
 
 
+def _different_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each different text. Only texts that may occur again are compared."""
+    repeated = found.groupBy("text_key").count().where("count > 1").select("text_key")
+    sieve = docs.sparkSession.sparkContext.broadcast(Sieve(repeated))
+
+    def part(again: bool) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(sieve.value.may_hold(batch["text_key"].to_numpy()) == again))
+
+        return docs.select("text_key", "text").mapInArrow(keep, "text_key bigint, text string")
+
+    return part(False).unionByName(part(True).dropDuplicates(["text_key"]))
+
+
 def _frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Number of texts that hold each of the ``terms``, and some others."""
     sieve = docs.sparkSession.sparkContext.broadcast(Sieve(terms))
@@ -142,20 +157,21 @@ def revealing_words(docs: DataFrame, found: DataFrame, holders: DataFrame) -> Da
 
     ``found`` is what a scan of ``docs`` left, and ``holders`` has its different
     texts with entities. ``revealed`` is the share of an entity's information that
-    the word gives away; only words above ``GENERALISE`` are returned.
+    the word gives away; only words above ``GENERALISE`` are returned. Equal texts
+    count as one throughout.
     """
     held = holders.select("text_key", F.explode("entities").alias("entity"))
     # What a word reveals depends only on the texts that hold the entity, so entities of the same texts are judged as one.
     same = held.groupBy("entity").agg(F.count("*").alias("holding"), F.bit_xor("text_key").alias("group"))
     groups = held.join(same, "entity").select("text_key", "group", "holding").distinct()
     terms = _words_of(holders)
-    total = found.count()
+    total = found.select("text_key").distinct().count()
 
     def revealed(together: Column) -> Column:
         bits = F.log2(F.greatest(F.lit(2.0), F.lit(float(total)) / F.col("holding")))
-        return 1 + F.log2(F.least(F.lit(1.0), together / F.col("texts"))) / bits
+        return 1 + F.log2(together / F.col("texts")) / bits
 
-    pairs = terms.join(_frequencies(docs, terms.select("term")), "term").join(groups, "text_key")
+    pairs = terms.join(_frequencies(_different_texts(docs, found), terms.select("term")), "term").join(groups, "text_key")
     # Most words are too common to reveal the entity even if all its texts held them.
     pairs = pairs.where(revealed(F.least("holding", "texts")) >= GENERALISE)
     pairs = pairs.withColumn("together", F.count("*").over(Window.partitionBy("group", "holding", "term"))).where(F.col("together") >= SUPPORT)
