@@ -184,6 +184,14 @@ def test_copies_of_a_text_hide_no_revealing_word(spark):
         assert any(x.kind == "remove" and x.end - x.start == len("Zorblax") for x in found[k].spans)
 
 
+def test_rare_words_reveal_an_entity_of_a_single_text(spark):
+    """The name and the address are made up."""
+    texts = ["the house Zorblax stands near the river ann.1@mail.example.com"] + [f"the house {k} stands near the river" for k in range(300)]
+    found = by_id(privacy.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [(x.kind, texts[0][x.start : x.end]) for x in found[0].spans] == [("general", "Zorblax"), ("email", "ann.1@mail.example.com")]
+    assert not any(found[k].spans for k in range(1, 301))
+
+
 def test_weak_credentials_need_their_complements(spark):
     """All keys and passwords here are made up."""
     opaque = "q7Rt2LmX9vBz4KpW8sNd"

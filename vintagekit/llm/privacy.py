@@ -3,9 +3,10 @@
 Patterns find e-mail and network addresses, card and telephone numbers. Other
 words of a text can reveal such an entity even when it is gone. How much a word
 reveals is estimated from the corpus: an entity e that n of N texts hold carries
-log2(N / n) bits, and a word t reveals all of them but for log2 P(e | t). Words
-that reveal more than a threshold are generalised or removed wherever they stand
-in the texts that hold the entity.
+log2(N / n) bits, and a word t reveals all of them but for log2 P(e | t). So even
+an entity of a single text is revealed by the words that hardly any other text has.
+Words that reveal more than a threshold are generalised or removed wherever they
+stand in the texts that hold the entity.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from vintagekit.llm.corpus_tables import Sieve, work_table
 from vintagekit.llm.text import Words, signed, slices
 
 KINDS = ("email", "ip", "card", "phone")
-#: Different texts in which a word must occur with an entity to count as evidence.
-SUPPORT = 3
+#: Texts by which the count of a word and an entity together is lowered, as one meeting may be chance.
+CHANCE = 0.5
 #: Shares of an entity's information from which a word is generalised or removed.
 GENERALISE, REMOVE = 0.85, 0.95
 
@@ -112,16 +113,23 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([batch["doc_id"].slice(a, b - a), batch["text_key"].slice(a, b - a), *columns], names=["doc_id", "text_key", "text", "spans", "entities"])
 
 
-def _words_of(holders: DataFrame) -> DataFrame:
-    """Each different word of each text: text_key, term."""
+def _words_of(holders: DataFrame, common: dict[int, int] | None = None) -> DataFrame:
+    """Each different word of each text: text_key, term. Without the ``common`` words that more texts hold than the text's ``limit``."""
+    known = np.array(sorted((common or {}).items()), dtype=np.int64).reshape(-1, 2)
+    shared = holders.sparkSession.sparkContext.broadcast(np.vstack([known, [[np.iinfo(np.int64).max, 0]]]))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, texts = shared.value.T
         for batch in batches:
+            limit = batch["limit"].to_numpy()
             for a, b, data, offsets in slices(batch["text"]):
                 terms, doc = _terms(data, offsets)
+                at = np.searchsorted(known, terms)
+                rare = (known[at] != terms) | (texts[at] <= limit[a:b][doc])
+                terms, doc = terms[rare], doc[rare]
                 yield pa.record_batch([batch["text_key"].slice(a, b - a).take(pa.array(doc)), pa.array(terms)], names=["text_key", "term"])
 
-    return holders.select("text_key", "text").mapInArrow(split, "text_key bigint, term bigint")
+    return holders.select("text_key", "text", "limit").mapInArrow(split, "text_key bigint, term bigint")
 
 
 def _different_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -152,29 +160,36 @@ def _frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "term bigint, texts bigint").groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
-def revealing_words(docs: DataFrame, found: DataFrame, holders: DataFrame) -> DataFrame:
-    """For each text that holds entities, the words (as hashes) that reveal one of them: text_key, ``terms``.
+def _entity_groups(found: DataFrame) -> DataFrame:
+    """The entities of each text: text_key, group, holding (number of texts).
 
-    ``found`` is what a scan of ``docs`` left, and ``holders`` has its different
-    texts with entities. ``revealed`` is the share of an entity's information that
-    the word gives away; only words above ``GENERALISE`` are returned. Equal texts
-    count as one throughout.
+    What a word reveals depends only on the texts that hold the entity, so
+    entities of the same texts are one group.
     """
-    held = holders.select("text_key", F.explode("entities").alias("entity"))
-    # What a word reveals depends only on the texts that hold the entity, so entities of the same texts are judged as one.
+    held = found.select("text_key", F.explode("entities").alias("entity")).distinct()
     same = held.groupBy("entity").agg(F.count("*").alias("holding"), F.bit_xor("text_key").alias("group"))
-    groups = held.join(same, "entity").select("text_key", "group", "holding").distinct()
-    terms = _words_of(holders)
-    total = found.select("text_key").distinct().count()
+    return held.join(same, "entity").select("text_key", "group", "holding").distinct()
+
+
+def _revealing_words(texts: DataFrame, holders: DataFrame, groups: DataFrame, total: int) -> DataFrame:
+    """For each text that holds entities, the words (as hashes) that reveal one of them: text_key, ``terms``.
+
+    ``texts`` are all ``total`` different texts, ``holders`` those with entities.
+    ``revealed`` is the share of an entity's information that the word gives away;
+    only words above ``GENERALISE`` are returned.
+    """
+    frequencies = work_table(_frequencies(texts, _words_of(holders).select("term")), "word-frequencies")
+    # At most a thousand times as many words as a text has on average, however many texts there are.
+    common = {x.term: x.texts for x in frequencies.where(F.col("texts") > max(10, total / 1000)).collect()}
 
     def revealed(together: Column) -> Column:
         bits = F.log2(F.greatest(F.lit(2.0), F.lit(float(total)) / F.col("holding")))
-        return 1 + F.log2(together / F.col("texts")) / bits
+        return 1 + F.log2((together - CHANCE) / F.col("texts")) / bits
 
-    pairs = terms.join(_frequencies(_different_texts(docs, found), terms.select("term")), "term").join(groups, "text_key")
+    pairs = _words_of(holders, common).join(frequencies, "term").join(groups, "text_key")
     # Most words are too common to reveal the entity even if all its texts held them.
     pairs = pairs.where(revealed(F.least("holding", "texts")) >= GENERALISE)
-    pairs = pairs.withColumn("together", F.count("*").over(Window.partitionBy("group", "holding", "term"))).where(F.col("together") >= SUPPORT)
+    pairs = pairs.withColumn("together", F.count("*").over(Window.partitionBy("group", "holding", "term")))
     pairs = pairs.withColumn("revealed", revealed(F.col("together"))).where(F.col("revealed") >= GENERALISE)
     return pairs.groupBy("text_key").agg(F.collect_list(F.struct("term", "revealed")).alias("terms"))
 
@@ -218,8 +233,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_key"))
     found = docs.mapInArrow(_scan, "doc_id bigint, text_key bigint, text string, spans array<struct<start:bigint,kind:int,end:bigint>>, entities array<bigint>")
     found = work_table(found, "personal-data")
-    holders = work_table(found.where("text is not null").drop("doc_id").dropDuplicates(["text_key"]), "texts-with-personal-data")
-    marked = holders.select("text_key", "text", "spans").join(revealing_words(docs, found, holders), "text_key", "left")
+    groups = work_table(_entity_groups(found), "personal-data-groups")
+    total = found.select("text_key").distinct().count()
+    # A word that more texts hold reveals none of a text's entities.
+    limit = F.max(F.col("holding") * F.pow(F.greatest(F.lit(2.0), F.lit(float(total)) / F.col("holding")), F.lit(1 - GENERALISE)))
+    holders = found.where("text is not null").select("text_key", "text", "spans").dropDuplicates(["text_key"])
+    holders = work_table(holders.join(groups.groupBy("text_key").agg(limit.alias("limit")), "text_key"), "texts-with-personal-data")
+    words = _revealing_words(_different_texts(docs, found), holders, groups, total)
+    marked = holders.select("text_key", "text", "spans").join(words, "text_key", "left")
     kinds = "array<struct<kind:string,start:bigint,end:bigint>>"
     marked = marked.mapInArrow(_mark, f"text_key bigint, spans {kinds}")
     return found.select("doc_id", "text_key").join(marked, "text_key", "left").select("doc_id", "text_key", F.coalesce("spans", F.array().cast(kinds)).alias("spans"))
