@@ -225,6 +225,15 @@ def test_counts_of_text_quality(docs, texts):
     assert found[3].fits and not found[texts.index("x" * 30_000)].fits
 
 
+def test_texts_unlike_others_of_their_language_do_not_fit(spark):
+    """The text full of signs is corrupted on purpose."""
+    texts = [prose(100, k) for k in range(200)]
+    texts.append(" ".join(f"{w}{'%&$#'[k % 4] * 3}" for k, w in enumerate(prose(60, 999).split())))
+    docs = spark.createDataFrame([(k, x, "xx") for k, x in enumerate(texts)], "doc_id bigint, text string, lang string")
+    found = by_id(fertility.judge_texts(fertility.measure_texts(docs, TOKENIZER)))
+    assert not found[200].fits and sum(found[k].fits for k in range(200)) >= 198
+
+
 def test_empty_tables_give_empty_results(spark, empty, tmp_path):
     model = language.learn_languages(empty)
     for result in (

@@ -2,7 +2,8 @@
 
 Ordinary text breaks into tokens of a few characters with much variety. Text
 that breaks into very short or very long tokens, into bare bytes, or into the
-same few tokens over and over is rejected. What is ordinary depends on the script.
+same few tokens over and over is rejected. What is ordinary depends on the script,
+and is learned from the corpus for texts of one language and about one length.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagekit.llm.bpe import Vocabulary, text_encoder
@@ -33,6 +34,10 @@ BANDS = {
 OTHER_BAND = (0.25, 12.0, 1.0, 2.0)
 #: With fewer tokens the shares say little, and the bands don't apply.
 FEW_TOKENS = 50
+#: Different texts of one language, script and length from which their usual range is learned.
+MANY_TEXTS = 30
+#: Half the usual range in standard deviations, and the least deviation as a share of the median.
+WIDTH, LEAST_SPREAD = 4.0, 0.02
 _REPEAT = 5
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -57,7 +62,7 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 
 def measure_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Counts and token statistics of every text, one row per row of ``docs``.
+    """Counts and token statistics of every text, one row per row of ``docs``, with its ``lang`` if there is one.
 
     n_words; word_chars (code points in words); n_symbols (any of ``#*$%&|<>``); n_dup_lines (lines with a word that equal an earlier line);
     n_repeat_words (words in runs of five found more than once); script of most
@@ -105,10 +110,11 @@ def measure_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                     "byte_share": tokens[:, 2],
                     "token_entropy": tokens[:, 3],
                 }
-                yield pa.record_batch([batch["doc_id"].slice(a, n), *map(pa.array, columns.values())], names=["doc_id", *columns])
+                yield pa.record_batch([batch["doc_id"].slice(a, n), batch["lang"].slice(a, n), *map(pa.array, columns.values())], names=["doc_id", "lang", *columns])
 
-    schema = "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, script string, n_tokens bigint, chars_per_token double, byte_share double, token_entropy double"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(measure, schema)
+    schema = "doc_id bigint, lang string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, script string, n_tokens bigint, chars_per_token double, byte_share double, token_entropy double"
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    return docs.select(F.col("doc_id").cast("bigint"), lang.cast("string").alias("lang"), "text").mapInArrow(measure, schema)
 
 
 def in_band() -> F.Column:
@@ -122,3 +128,29 @@ def in_band() -> F.Column:
     for script, band in BANDS.items():
         fits = F.when(F.col("script") == script, inside(band)).otherwise(fits)
     return (F.col("n_tokens") < FEW_TOKENS) | fits
+
+
+def judge_texts(measured: DataFrame) -> DataFrame:
+    """``measured`` with ``fits``: whether a text lies in the band of its script and in the usual range of texts like it.
+
+    Texts are alike if language, script and the power of two below their number of
+    tokens are the same. Their usual range lies around the median of different
+    texts, as wide as the middle half of them tells. Where there are few such
+    texts, only the band of the script counts. ``measured`` is read twice.
+    """
+    alike = F.struct(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("script", F.lit("")).alias("script"), F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).alias("length"))
+    measured = measured.withColumn("_alike", alike)
+    values = ("chars_per_token", "token_entropy")
+    # Copies measure the same and count once.
+    different = measured.where("n_tokens > 0").select("_alike", "n_tokens", *values).distinct()
+    usual = different.groupBy("_alike").agg(F.count("*").alias("_texts"), *(F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(f"_{x}") for x in values))
+    usual = usual.where(F.col("_texts") >= MANY_TEXTS)
+
+    def room(x: str) -> Column:
+        low, middle, high = (F.col(f"_{x}")[k] for k in range(3))
+        return WIDTH * F.greatest((high - low) / 1.349, LEAST_SPREAD * middle)
+
+    near = F.abs(F.col("chars_per_token") - F.col("_chars_per_token")[1]) <= room("chars_per_token")
+    varied = F.col("token_entropy") >= F.col("_token_entropy")[1] - room("token_entropy")
+    fits = in_band() & F.coalesce(near & varied, F.lit(True))
+    return measured.join(F.broadcast(usual), "_alike", "left").select(*(c for c in measured.columns if c != "_alike"), fits.alias("fits"))

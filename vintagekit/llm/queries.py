@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vintagekit.config import fresh_work_dir
 from vintagekit.llm import bpe, credentials, fertility, language, mixing, neighbours, ngram_join, privacy, repeats, wavelet
+from vintagekit.llm.corpus_tables import work_table
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,10 +85,10 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge texts by repetition and by how a tokeniser breaks them up."""
-    measured = fertility.measure_texts(_documents(spark, folder), default_tokenizer())
+    measured = fertility.judge_texts(work_table(fertility.measure_texts(_documents(spark, folder), default_tokenizer()), "text-measures"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return measured.select("doc_id", *counts, failed.alias("base_failed"), (~failed & fertility.in_band()).alias("kept"), "script", "chars_per_token", "byte_share", "token_entropy")
+    return measured.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("fits")).alias("kept"), "script", "chars_per_token", "byte_share", "token_entropy")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
