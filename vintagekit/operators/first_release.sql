@@ -1,8 +1,8 @@
 -- uses: silver_versions
--- Per observation: earliest non-withdrawn value and its day (smallest value on a tie).
+-- Per observation: earliest non-withdrawn value and its day (greatest value on a tie).
 WITH published AS (
     SELECT *, row_number() OVER (
-        PARTITION BY series_id, observation_date ORDER BY valid_from, value
+        PARTITION BY series_id, observation_date ORDER BY valid_from, value DESC
     ) AS r
     FROM silver_versions WHERE value IS NOT NULL
 )

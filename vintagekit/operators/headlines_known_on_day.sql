@@ -2,15 +2,12 @@
 -- Headline of every observation as known on 2025-06-30, with the prior
 -- period also as known that day.
 WITH known AS (
-    SELECT series_id, observation_date, value, valid_from FROM silver_versions
+    SELECT series_id, observation_date, max(value) AS value FROM silver_versions
     WHERE DATE '2025-06-30' BETWEEN valid_from AND valid_to
+    GROUP BY ALL
 ),
 prior AS (
-    SELECT series_id, observation_date AS prior_date, value AS prior_value FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY series_id, observation_date ORDER BY valid_from DESC, value DESC NULLS LAST
-        ) AS r FROM known
-    ) WHERE r = 1
+    SELECT series_id, observation_date AS prior_date, value AS prior_value FROM known
 ),
 rows AS (
     SELECT k.*, d.measure, d.frequency,

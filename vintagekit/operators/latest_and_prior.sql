@@ -1,13 +1,9 @@
 -- uses: silver_versions, series_catalog, prior_periods
 -- Current value of each observation and of its prior period.
 WITH latest AS (
-    SELECT series_id, observation_date, value AS latest_value
-    FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY series_id, observation_date ORDER BY valid_from DESC, value DESC NULLS LAST
-        ) AS r
-        FROM silver_versions WHERE valid_to = DATE '9999-12-31'
-    ) WHERE r = 1
+    SELECT series_id, observation_date, max(value) AS latest_value
+    FROM silver_versions WHERE valid_to = DATE '9999-12-31'
+    GROUP BY ALL
 )
 SELECT p.series_id, p.observation_date, p.prior_date, l.latest_value, lp.latest_value AS latest_prior_value
 FROM prior_periods AS p

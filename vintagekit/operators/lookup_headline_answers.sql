@@ -2,11 +2,12 @@
 -- Each lookup's headline as known on its known_on day, with the prior
 -- period also as known that day; unmatched lookups keep one NULL row.
 WITH matched AS (
-    SELECT l.lookup_id, l.series_id, l.observation_date, l.known_on, v.value
+    SELECT l.lookup_id, l.series_id, l.observation_date, l.known_on, max(v.value) AS value
     FROM asof_lookups AS l
     JOIN silver_versions AS v
       ON v.series_id = l.series_id AND v.observation_date = l.observation_date
      AND l.known_on BETWEEN v.valid_from AND v.valid_to
+    GROUP BY ALL
 ),
 rows AS (
     SELECT m.*, d.measure,
@@ -18,15 +19,12 @@ rows AS (
     FROM matched AS m JOIN series_dimension AS d USING (series_id)
 ),
 prior AS (
-    SELECT series_id, prior_date, known_on, value AS prior_value FROM (
-        SELECT p.series_id, p.prior_date, p.known_on, v.value,
-               row_number() OVER (PARTITION BY p.series_id, p.prior_date, p.known_on
-                                  ORDER BY v.valid_from DESC, v.value DESC NULLS LAST) AS r
-        FROM (SELECT DISTINCT series_id, prior_date, known_on FROM rows WHERE prior_date IS NOT NULL) AS p
-        JOIN silver_versions AS v
-          ON v.series_id = p.series_id AND v.observation_date = p.prior_date
-         AND p.known_on BETWEEN v.valid_from AND v.valid_to
-    ) WHERE r = 1
+    SELECT p.series_id, p.prior_date, p.known_on, max(v.value) AS prior_value
+    FROM (SELECT DISTINCT series_id, prior_date, known_on FROM rows WHERE prior_date IS NOT NULL) AS p
+    JOIN silver_versions AS v
+      ON v.series_id = p.series_id AND v.observation_date = p.prior_date
+     AND p.known_on BETWEEN v.valid_from AND v.valid_to
+    GROUP BY ALL
 ),
 answered AS (
     SELECT r.lookup_id, r.measure, r.value, p.prior_value,

@@ -164,23 +164,23 @@ def observation_lifecycle(versions: DataFrame) -> DataFrame:
     )
 
 
-def _first_value() -> Column:
-    # Value of the earliest non-withdrawn version; min_by skips NULL orderings.
-    published = F.col("value").isNotNull()
-    return F.min_by("value", F.when(published, F.struct("valid_from", "value")))
+def first_value() -> Column:
+    """Aggregate: the value first published. Of several on that day the greatest
+    counts; max_by skips NULL orderings, and so withdrawn versions."""
+    earliest = F.struct(-F.unix_date("valid_from"), F.col("value"))
+    return F.max_by("value", F.when(F.col("value").isNotNull(), earliest))
 
 
-def _current_value() -> Column:
-    # Value of the open version with the latest start, withdrawn or not.
-    is_open = F.col("valid_to") == F.lit(OPEN_END)
-    return F.max_by("value", F.when(is_open, F.struct("valid_from", "value")))
+def current_value() -> Column:
+    """Aggregate: the value still shown, NULL if withdrawn; the greatest of several."""
+    return F.max(F.when(F.col("valid_to") == F.lit(OPEN_END), F.col("value")))
 
 
 def first_release(versions: DataFrame) -> DataFrame:
     """Per observation: first non-withdrawn value and the day it appeared."""
     return versions.groupBy(*_OBS).agg(
         F.min(F.when(F.col("value").isNotNull(), F.col("valid_from"))).alias("first_release_date"),
-        _first_value().alias("first_value"),
+        first_value().alias("first_value"),
     )
 
 
@@ -209,7 +209,7 @@ def prior_period_dates(versions: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def latest_with_prior(versions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each observation's current value and its prior period's current value."""
-    latest = versions.groupBy(*_OBS).agg(_current_value().alias("latest_value"))
+    latest = versions.groupBy(*_OBS).agg(current_value().alias("latest_value"))
     with_prior = latest.join(catalog_frequencies(catalog), "series_id", "left").withColumn(
         "prior_date", prior_period("observation_date", "frequency")
     )

@@ -20,7 +20,7 @@ from vintagekit import schemas
 from vintagekit.config import checkpoint_root, fresh_work_dir
 from vintagekit.operators import ages, checks, digest, pages, revisions, snapshots, versions
 from vintagekit.operators.ingest import load_summary, stamp_lineage
-from vintagekit.plans import build, ingest
+from vintagekit.plans import build, ingest, refresh
 from vintagekit.sources.lake import (
     Lake,
     read_landed_pages,
@@ -406,12 +406,10 @@ def history_rewrite_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_data_tests_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every data test over the built tables, one report row per test."""
-    from vintagekit.plans.refresh import data_test_checks
-
     hist = _versions(spark, folder)
     calendar = _calendar(spark, folder).checkpoint(eager=True)
     rev = _revisions(spark, folder, hist)
-    tests = data_test_checks(hist, rev, _summary(spark, folder, rev), calendar)
+    tests = refresh.data_test_checks(hist, rev, _summary(spark, folder, rev), calendar)
     tests["history_rewrites"] = checks.check_empty(
         checks.history_rewrites(snapshots.type_snapshots(_raw(spark, folder)))
     )
@@ -520,6 +518,14 @@ def write_partitioned_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_partitioned(spark, path, schemas.VERSIONS)
 
 
+def refresh_changed_series_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a build made from what the lake held just before the cutoff."""
+    lake = _lake(folder)
+    root = fresh_work_dir(spark, "refresh")
+    refresh.incremental_build(spark, lake.stored_on(BUILD_CUTOFF - _dt.timedelta(microseconds=1)), root)
+    return refresh.refresh_changed_series(spark, lake, root)
+
+
 # --- streams ---------------------------------------------------------------
 
 
