@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagekit.config import fresh_work_dir
-from vintagekit.llm import bpe, credentials, fertility, language, mixing, neighbours, ngram_join, privacy, repeats, wavelet
+from vintagekit.llm import bpe, credentials, fertility, fill_in_middle, language, mixing, neighbours, ngram_join, privacy, quality, repeats, wavelet, whitening
 from vintagekit.llm.corpus_tables import work_table
 
 
@@ -100,3 +100,29 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages of 50 words that an earlier document has: what is left of each document."""
     return repeats.remove_repeats(_documents(spark, folder)).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Project all vectors on their 8 leading components, scaled to variance one: a row per vector and component."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("vec_id", F.col("deviation").try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened", F.get(explained, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def filled_in_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange texts for filling in their middle, and put them together again: cuts, and digests of both texts."""
+    made = fill_in_middle.fill_in_middle(_documents(spark, folder))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_in_middle.restored_text(), 256).alias("restored_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every text's quality with a model learned from four fifths of the labels."""
+    docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = quality.score_quality(docs, quality.learn_quality(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
