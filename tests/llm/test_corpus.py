@@ -96,6 +96,16 @@ def test_tokens_equal_the_library_and_decode_to_the_text(docs, texts):
     assert bpe.encode_and_decode(docs, TOKENIZER).exceptAll(bpe.decode_documents(bpe.encode_documents(docs, TOKENIZER), TOKENIZER)).count() == 0
 
 
+def test_remembered_pieces_stay_within_their_limit():
+    encoder = bpe.PieceEncoder(lambda pieces: [[ord(c) for c in x] for x in pieces])
+    for k in range(300):  # texts without spaces are one piece each
+        text = chr(0x4E00 + k) * 40_000
+        assert encoder(text) == np.full(40_000, 0x4E00 + k, dtype="<u4").tobytes()
+        assert encoder.held <= bpe._KEPT_BYTES
+    encoder.forget()
+    assert encoder.held == 0 and not encoder.inner and not encoder.outer
+
+
 def test_token_shards_give_every_document_back(spark, docs, texts, tmp_path):
     path = str(tmp_path / "shards")
     wavelet.write_token_shards(docs, TOKENIZER, path)
@@ -132,6 +142,12 @@ def test_language_of_whole_and_mixed_texts(spark):
     assert [x.language for x in found[0].spans] == ["north", "south"]
     assert [found[k].language for k in range(4)] == ["north", "und", "und", "und"]
     assert [r.doc_id for r in language.keep_identified(mixed, model).collect()] == [0]
+    # What is strange can be told once enough text was seen.
+    model = language.learn_languages(spark.createDataFrame([(k, (north if k % 2 else south)(10_000, k), "ns"[k % 2]) for k in range(4)], docs.schema))
+    draw = random.Random(5)
+    noise = " ".join("".join(draw.choice("bdfjkmpvxyz") for _ in range(6)) for _ in range(40))
+    strange = [(0, noise, None), (1, "текст на другом языке", None), (2, north(40, 7) + " текст", None), (3, "(" + south(60, 8) + ")!", None)]
+    assert sorted(r.doc_id for r in language.keep_identified(spark.createDataFrame(strange, docs.schema), model).collect()) == [2, 3]
 
 
 def test_neighbours_are_exact_on_few_vectors(spark):

@@ -15,6 +15,8 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
+from struct import pack
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,10 @@ from vintagekit.llm.text import slices
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _ODD_SPACE = re.compile(r"\s | \s|^ | $")
 _BETWEEN = re.compile(r"(?<=\S)(?= \S)")
-#: Pieces and words a task keeps; with more it starts afresh.
-_KEPT = 200_000
+#: Bytes of pieces that a process remembers, with what each takes beside its content; beyond, it starts afresh.
+_KEPT_BYTES, _ENTRY = 24 << 20, 120
+#: Longer words, as in text without spaces, are merged anew each time. At most so many shorter ones are remembered.
+_LONG_WORD, _KEPT_WORDS = 32, 50_000
 
 
 def byte_symbols() -> list[str]:
@@ -88,23 +92,34 @@ class PieceEncoder:
 
     A text may be cut before any single space between two other characters:
     no token reaches over such a place. ``encode`` gives the ids of some pieces.
+    What is remembered is limited in bytes, but for the pieces of the text at hand.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self.encode = encode
         self.inner: dict[str, bytes] = {}
         self.outer: dict[str, bytes] = {}
+        self.held = 0
 
     def _learn(self, known: dict[str, bytes], pieces: list[str], lead: str) -> None:
         if new := [x for x in {*pieces} if x not in known]:
-            if len(known) + len(new) > _KEPT:
-                known.clear()
-                new = [*{*pieces}]
             for piece, ids in zip(new, self.encode([lead + x for x in new]), strict=True):
-                known[piece] = np.array(ids, dtype="<u4").tobytes()
+                known[piece] = tokens = pack(f"<{len(ids)}I", *ids)
+                self.held += getsizeof(piece) + getsizeof(tokens) + _ENTRY
+
+    def forget(self) -> None:
+        self.inner.clear()
+        self.outer.clear()
+        self.held = 0
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
+        tokens = self._tokens(text)
+        if self.held > _KEPT_BYTES:
+            self.forget()
+        return tokens
+
+    def _tokens(self, text: str) -> bytes:
         if not text:
             return b""
         if _ODD_SPACE.search(text):
@@ -136,9 +151,11 @@ def text_encoder(content: bytes) -> PieceEncoder:
                 continue
             for word in _SPLIT.findall(part):
                 if (found := words.get(word)) is None:
-                    if len(words) >= _KEPT:
-                        words.clear()
-                    found = words[word] = vocabulary.merge(word.encode())
+                    found = vocabulary.merge(word.encode())
+                    if len(word) <= _LONG_WORD:
+                        if len(words) >= _KEPT_WORDS:
+                            words.clear()
+                        words[word] = found
                 yield from found
 
     return PieceEncoder(lambda pieces: [[*ids(x)] for x in pieces])
@@ -159,6 +176,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 tokens = [encoder(data[x:y].tobytes().decode()) for x, y in pairwise(offsets.tolist())]
                 texts = pa.array([_decode(x, string) for x in tokens], pa.string())
                 yield pa.record_batch([batch["doc_id"].slice(a, b - a), pa.array(tokens, pa.binary()), texts], names=["doc_id", "tokens", "text"])
+        encoder.forget()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(both, "doc_id bigint, tokens binary, text string")
 
@@ -179,6 +197,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             for a, b, data, offsets in slices(batch["text"]):
                 tokens = [encoder(data[x:y].tobytes().decode()) for x, y in pairwise(offsets.tolist())]
                 yield pa.record_batch([batch["doc_id"].slice(a, b - a), pa.array(tokens, pa.binary())], names=["doc_id", "tokens"])
+        encoder.forget()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, "doc_id bigint, tokens binary")
 

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintagekit.llm.bpe import Vocabulary, text_encoder
+from vintagekit.llm.bpe import Vocabulary
 from vintagekit.llm.language import SCRIPTS, letters_of
 from vintagekit.llm.text import Words, mix, slices, windows
+from vintagekit.llm.wavelet import library_encoder
 
 #: For each script: least and most characters per token, most share of byte tokens,
 #: least entropy of the tokens in bits. Vocabularies made from Latin text cut other
@@ -75,7 +76,7 @@ def measure_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     fragments: list[np.ndarray] = []
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(content.value)
+        encoder = library_encoder(content.value)
         if not fragments:
             fragments.append(np.array([x.decode(errors="ignore").encode() != x for x in Vocabulary(content.value).strings]))
         for batch in batches:
@@ -111,6 +112,7 @@ def measure_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                     "token_entropy": tokens[:, 3],
                 }
                 yield pa.record_batch([batch["doc_id"].slice(a, n), batch["lang"].slice(a, n), *map(pa.array, columns.values())], names=["doc_id", "lang", *columns])
+        encoder.forget()
 
     schema = "doc_id bigint, lang string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, script string, n_tokens bigint, chars_per_token double, byte_share double, token_entropy double"
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)

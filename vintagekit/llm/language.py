@@ -46,6 +46,11 @@ _LEAST_USE = 0.01
 _BUCKETS = 1 << 16  # of hashed letter triples
 _LANGUAGE_CELLS = _BUCKETS + 256
 _MOST_LANGUAGES = 500
+#: All texts of a slice are labelled together, word by word, so few large slices are faster.
+_SLICE_BYTES = 1 << 19
+#: A text is in no language if its letters are on average this much less likely than the language's
+#: own, in natural logarithms, with more leeway for few letters; or if more than half are of other scripts.
+_STRANGE, _LEEWAY = 2.5, 12.0
 
 
 def _letter_table() -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +113,10 @@ class LanguageModel:
     scores: np.ndarray  # bucket, language
     scripts: np.ndarray  # script, language
 
+    def usual(self) -> np.ndarray:
+        """The average score of a letter in each language's own texts."""
+        return (np.exp(self.scores) * self.scores).sum(axis=0)
+
 
 def learn_languages(docs: DataFrame, language: str = "lang") -> LanguageModel:
     """Count letter triples of all ``docs`` that have a label. Up to 500 languages; the model's size depends on their number alone."""
@@ -156,21 +165,25 @@ def _viterbi(scores: np.ndarray, doc: np.ndarray, docs: int, penalty: float) ->
     return states
 
 
-def _label(column: pa.Array, model: LanguageModel, penalty: float) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, list[list[dict]]]]:
-    """For runs of texts: first row, row after the last, and each text's language, score and spans."""
+def _label(column: pa.Array, model: LanguageModel, penalty: float) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, list[list[dict]], np.ndarray]]:
+    """For runs of texts: first row, row after the last, and each text's language, score, spans, and whether it reads like that language."""
     names = np.array([*model.languages, UNKNOWN], dtype=object)
-    k = len(model.languages)
-    for a, b, data, offsets in slices(column):
+    k, typical = len(model.languages), model.usual()
+    for a, b, data, offsets in slices(column, _SLICE_BYTES):
         n, letters = b - a, _Letters(data, offsets)
         spans: list[list[dict]] = [[] for _ in range(n)]
         if not k or not len(letters.start):
-            yield a, b, names[np.full(n, k)], np.zeros(n), spans
+            yield a, b, names[np.full(n, k)], np.zeros(n), spans, np.zeros(n, dtype=bool)
             continue
         scores = np.add.reduceat(model.scores[letters.triples], letters.place[:-1], axis=0)
         usual = model.scripts[letters.script]
         scores[~usual] = -1e4
-        scores[~usual.any(axis=1)] = 0  # a script that none of them uses says nothing
+        known = usual.any(axis=1)
+        scores[~known] = 0  # a script that none of them uses says nothing
         words = _viterbi(scores, letters.doc, n, penalty)
+        familiar = np.bincount(letters.doc, weights=letters.length * known, minlength=n)
+        short = np.bincount(letters.doc, weights=(letters.length * typical[words] - scores[np.arange(len(words)), words]) * known, minlength=n)
+        fits = short <= _STRANGE * familiar + _LEEWAY * np.sqrt(familiar)
         shares = np.bincount(letters.doc * k + words, weights=letters.length, minlength=n * k).reshape(n, k)
         total = shares.sum(axis=1)
         change = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (letters.doc[1:] != letters.doc[:-1])]))
@@ -178,7 +191,7 @@ def _label(column: pa.Array, model: LanguageModel, penalty: float) -> Iterator[t
         starts, ends = letters.start[change] - letters.begins[doc], letters.end[last] - letters.begins[doc]
         for d, start, end, word in zip(doc.tolist(), starts.tolist(), ends.tolist(), words[change].tolist(), strict=True):
             spans[d].append({"start": start, "end": end, "language": names[word]})
-        yield a, b, names[np.where(total > 0, shares.argmax(axis=1), k)], shares.max(axis=1) / np.maximum(total, 1), spans
+        yield a, b, names[np.where(total > 0, shares.argmax(axis=1), k)], shares.max(axis=1) / np.maximum(total, 1), spans, fits & (2 * familiar >= total) & (total > 0)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH) -> DataFrame:
@@ -196,19 +209,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("language", pa.string())]))
         for batch in batches:
-            for a, b, languages, scores, spans in _label(batch["text"], shared.value, penalty):
+            for a, b, languages, scores, spans, _ in _label(batch["text"], shared.value, penalty):
                 yield pa.record_batch([batch["doc_id"].slice(a, b - a), pa.array(languages, pa.string()), pa.array(scores), pa.array(spans, kind)], names=["doc_id", "language", "score", "spans"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(label, "doc_id bigint, language string, score double, spans array<struct<start:int,end:int,language:string>>")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language, all columns as they are. Null texts and those without letters go."""
+    """The rows of ``docs`` whose text reads like some learned language, all columns as they are.
+
+    Null texts and those without letters go, as do texts mostly in scripts that no
+    learned language uses, and those whose letters stand in an order that is far
+    from usual in any of them. If nothing was learned, nothing is kept.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, languages, _, _ in _label(batch["text"], shared.value, penalty):
-                yield batch.slice(a, b - a).filter(pa.array(languages != UNKNOWN))
+            for a, b, *_, fits in _label(batch["text"], shared.value, penalty):
+                yield batch.slice(a, b - a).filter(pa.array(fits))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -2,7 +2,7 @@
 
 Every run of 50 consecutive words gets a Rabin-Karp hash, and Spark finds the
 hashes that begin in more than one document. Most runs are unique, so each run
-is first filed under the smallest hash among its five-word runs: equal runs share
+is first filed under the smallest hash among its runs of 15 words: equal runs share
 that hash, and a run whose hash no other document has can't repeat.
 """
 
@@ -19,7 +19,7 @@ from vintagekit.llm.corpus_tables import Sieve, work_table
 from vintagekit.llm.text import Words, signed, slices, windows
 
 WINDOW = 50
-_SHORT = 5
+_SHORT = 15
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:

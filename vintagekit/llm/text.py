@@ -23,7 +23,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {b: np.ones(1, dtype=np.uint64) for b in (_BASE, _INVERSE)}
 
 #: Bytes of text handled at once; a longer single document is handled alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:

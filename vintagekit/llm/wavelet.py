@@ -160,6 +160,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id:
                     doc_ids, tokens, size, number = [], [], 0, number + 1
         if tokens:
             yield close()
+        encoder.forget()
 
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(shards, SCHEMA).write.parquet(path)
