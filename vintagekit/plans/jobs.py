@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vintagekit import schemas
 from vintagekit.config import checkpoint_root, fresh_work_dir
-from vintagekit.operators import ages, checks, digest, pages, revisions, snapshots, versions
+from vintagekit.operators import ages, checks, digest, pages, panels, revisions, snapshots, versions
 from vintagekit.operators.ingest import load_summary, stamp_lineage
 from vintagekit.plans import build, ingest, refresh
 from vintagekit.sources.lake import (
@@ -308,6 +308,12 @@ def lookup_headlines_job(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.lookup_headlines(lookups, _versions(spark, folder), _dimension(spark, folder))
 
 
+def backtest_panel_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, each series' newest number as known then and as it reads now."""
+    history, calendar = _versions(spark, folder).checkpoint(), _calendar(spark, folder)
+    return panels.backtest_panel(history, calendar, _dimension(spark, folder))
+
+
 def calendar_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pauses in release calendars, those of archived snapshots included."""
     archived = spark.read.schema(schemas.VINTAGE_DATES).parquet(f"{folder}/archived_vintage_dates.parquet")
