@@ -20,7 +20,7 @@ from vintagekit import schemas
 from vintagekit.config import checkpoint_root, fresh_work_dir
 from vintagekit.operators import ages, checks, digest, pages, panels, revisions, snapshots, versions
 from vintagekit.operators.ingest import load_summary, stamp_lineage
-from vintagekit.plans import build, ingest, refresh
+from vintagekit.plans import backfill, build, ingest, refresh
 from vintagekit.sources.lake import (
     Lake,
     read_landed_pages,
@@ -42,6 +42,7 @@ AS_OF_DAY = _dt.date(2025, 6, 30)
 REWIND_DAY = _dt.date(2025, 6, 30)
 SUMMARY_DAY = _dt.date(2024, 12, 31)
 CHECK_DAYS = (_dt.date(2020, 1, 1), _dt.date(2024, 6, 28), _dt.date(2026, 6, 30))
+BACKFILL_DATES = (_dt.date(2024, 6, 28), _dt.date(2025, 1, 31), _dt.date(2025, 6, 30), _dt.date(2026, 1, 30))
 BUILD_CUTOFF = _dt.datetime(2027, 1, 1, tzinfo=UTC)
 STORED_ON = _dt.datetime(2026, 7, 1, tzinfo=UTC)
 FRESHNESS_NOW = _dt.datetime(2027, 1, 10, tzinfo=UTC)
@@ -486,6 +487,12 @@ def ingest_landed_pulls_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_landed_pulls(spark, lake, landed, RUN_ID, RUN_AT)
 
 
+def backfill_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every series as it stood on the backfill dates."""
+    lake = _writable_lake(spark, folder, "backfill")
+    return backfill.backfill_snapshots(spark, lake, BACKFILL_DATES, RUN_ID, RUN_AT)
+
+
 def load_run_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_summary(ingest_landed_pulls_job(spark, folder))
 
