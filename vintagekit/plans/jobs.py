@@ -20,7 +20,7 @@ from vintagekit import schemas
 from vintagekit.config import checkpoint_root, fresh_work_dir
 from vintagekit.operators import ages, checks, digest, pages, panels, revisions, snapshots, versions
 from vintagekit.operators.ingest import load_summary, stamp_lineage
-from vintagekit.plans import backfill, build, ingest, refresh
+from vintagekit.plans import backfill, build, ingest, morning, refresh
 from vintagekit.sources.lake import (
     Lake,
     read_landed_pages,
@@ -531,6 +531,15 @@ def write_partitioned_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_partitioned(spark, path, schemas.VERSIONS)
 
 
+def morning_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all landed pulls, late ones included, on top of a build of the lake as it is stored."""
+    root = fresh_work_dir(spark, "morning")
+    lake = Lake.from_folder(folder, write_root=f"{root}/lake")
+    refresh.incremental_build(spark, lake, f"{root}/build", hold_back=True)
+    landed = read_landed_pages(spark, lake.landed_pages).unionByName(read_landed_pages(spark, f"{folder}/late_pages.parquet"))
+    return morning.morning_run(spark, lake, landed, f"{root}/build", RUN_ID, RUN_AT)
+
+
 def refresh_changed_series_job(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a build made from what the lake held just before the cutoff."""
     lake = _lake(folder)

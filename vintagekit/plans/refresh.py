@@ -79,6 +79,14 @@ class RefreshPaths:
     def tests(self) -> str:
         return f"{self.root}/_state/data_tests"
 
+    @property
+    def partition_check(self) -> str:
+        return f"{self.root}/_state/partition_check"
+
+    @property
+    def pulls(self) -> str:
+        return f"{self.root}/_state/pulls"
+
 
 def _fingerprint(*cols: str | Column) -> Column:
     # Order-independent fingerprint of a set of rows: XOR of row hashes.
