@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vintagekit.config import fresh_work_dir
 from vintagekit.llm.text import mix
@@ -94,6 +94,17 @@ class Sieve:
         return (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def small_batches(spark: SparkSession, most: int = 4 << 20) -> None:
+    """Have this session hand rows to Python in batches of at most ``most`` bytes.
+
+    Spark's own limit is 64 MB, which it holds several times over for every running
+    task, beside what the task makes of it. A lower limit of the session stays.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not 0 < int(spark.conf.get(name).rstrip("b")) <= most:
+        spark.conf.set(name, most)
+
+
 def work_table(rows: DataFrame, name: str) -> DataFrame:
     """Write rows once to the session's shared work folder and read them back."""
     path = fresh_work_dir(rows.sparkSession, name)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from vintagekit.config import fresh_work_dir
 from vintagekit.llm import bpe, credentials, fertility, fill_in_middle, language, mixing, neighbours, ngram_join, privacy, quality, repeats, wavelet, whitening
-from vintagekit.llm.corpus_tables import work_table
+from vintagekit.llm.corpus_tables import small_batches, work_table
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
