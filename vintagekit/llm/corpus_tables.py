@@ -17,6 +17,7 @@ from vintagekit.config import fresh_work_dir
 from vintagekit.llm.text import mix
 
 _BLOCKS = 256
+_SPARKS_LIMIT = "67108864b"
 _SCHEMA = "block int, cells binary"
 
 
@@ -98,10 +99,10 @@ def small_batches(spark: SparkSession, most: int = 4 << 20) -> None:
     """Have this session hand rows to Python in batches of at most ``most`` bytes.
 
     Spark's own limit is 64 MB, which it holds several times over for every running
-    task, beside what the task makes of it. A lower limit of the session stays.
+    task, beside what the task makes of it. A limit that was set by hand stays.
     """
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if not 0 < int(spark.conf.get(name).rstrip("b")) <= most:
+    if spark.conf.get(name) == _SPARKS_LIMIT:
         spark.conf.set(name, most)
 
 

@@ -6,6 +6,7 @@ All functions work on the UTF-8 bytes that Arrow already holds.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -90,6 +91,16 @@ def sequence(hashes: np.ndarray) -> np.uint64:
     return mix(_ranges(hashes, np.array([0]), np.array([len(hashes)])) + np.uint64(len(hashes)))[0]
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def _give_back() -> None:
+    """Return freed memory to the system: workers outlive their tasks, and what one holds the others lack."""
+    pa.default_memory_pool().release_unused()
+    if _trim:  # glibc alone keeps so much
+        _trim(0)
+
+
 def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of rows: first row, row after the last, bytes, offsets.
 
@@ -107,6 +118,7 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, side="right")) - 1)
         yield row, last, data[offsets[row] : offsets[last]], offsets[row : last + 1] - offsets[row]
         row = last
+    _give_back()
 
 
 def signed(x: np.ndarray) -> np.ndarray:
