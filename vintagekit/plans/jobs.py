@@ -20,7 +20,7 @@ from vintagekit import schemas
 from vintagekit.config import checkpoint_root, fresh_work_dir
 from vintagekit.operators import ages, checks, digest, pages, panels, revisions, snapshots, versions
 from vintagekit.operators.ingest import load_summary, stamp_lineage
-from vintagekit.plans import backfill, build, ingest, morning, refresh
+from vintagekit.plans import backfill, build, ingest, manifest, morning, refresh
 from vintagekit.sources.lake import (
     Lake,
     read_landed_pages,
@@ -152,6 +152,14 @@ def approx_lake_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.approx_lake_inventory(_all_raw(spark, folder))
 
 
+def snapshot_manifest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """List the lake as it stood before the cutoff, then add what was stored since."""
+    checkpoint_root(spark)
+    lake, path = _lake(folder), f"{fresh_work_dir(spark, 'manifest')}/snapshots"
+    manifest.build_manifest(spark, lake.stored_on(BUILD_CUTOFF - _dt.timedelta(microseconds=1)), path)
+    return manifest.extend_manifest(spark, lake, path, BUILD_CUTOFF)
+
+
 def snapshot_partition_check_job(spark: SparkSession, folder: str, record: str | None = None) -> DataFrame:
     """Misfiled partitions; the check's outcome is written to ``record`` as one row."""
     path = fresh_work_dir(spark, "partition-check")
