@@ -29,7 +29,7 @@ CHANCE = 0.5
 GENERALISE, REMOVE = 0.85, 0.95
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]*+")
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -37,12 +37,14 @@ _BARE = np.array([c if c > 127 or chr(c).isalnum() else 0x20 for c in range(256)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
-    """Addresses from left to right. Each @ is looked at once, so long runs without one cost nothing."""
+    """Addresses from left to right. From each @ the name before it is walked back, so no character is looked at twice."""
     done = 0
     for found in _DOMAIN.finditer(text):
-        before = _LOCAL.match(text[done : found.start()][::-1]).end()
-        if before:
-            yield found.start() - before, found.end()
+        start = found.start()
+        while start > done and text[start - 1] in _LOCAL:
+            start -= 1
+        if start < found.start():
+            yield start, found.end()
             done = found.end()
 
 
