@@ -56,9 +56,14 @@ def source_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     Those are the documents whose position lies below ``cut``, and the one at
     ``extra``, whose size comes nearest to what is then missing. ``sized`` has
     source, size and position.
+
+    All tables of one row per source are written before they are joined. Spark
+    then knows their size and sends small ones to the documents, so that those
+    of a large source stay where they are.
     """
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0).cast("bigint")
     cuts = targets.withColumn("whole", whole).withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))).withColumn("cut", F.lit(0).cast("bigint"))
+    cuts = work_table(cuts, "source-cuts")
     for level in range(1, _LEVELS + 1):
         width = 1 << _LEVEL_BITS * (_LEVELS - level)
         own = cuts.select(F.col("source").alias("_source"), F.col("cut").alias("_cut"))
@@ -80,7 +85,8 @@ def source_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     left = sized.join(rest, F.col("source").eqNullSafe(F.col("_source")) & (F.col("position") >= F.col("_cut")))
     off = F.abs(F.col("size") - F.col("rest"))
     extra = left.where(off < F.col("rest")).groupBy("_source").agg(F.min(F.struct(off.alias("off"), "position"))["position"].alias("extra"))
-    return cuts.join(extra, F.col("source").eqNullSafe(F.col("_source")), "left").select("source", "source_size", "target", "whole", "cut", "extra")
+    cuts = cuts.join(extra, F.col("source").eqNullSafe(F.col("_source")), "left").select("source", "source_size", "target", "whole", "cut", "extra")
+    return work_table(cuts, "source-cuts")
 
 
 def _copies(position: F.Column, cuts: str = "") -> F.Column:
