@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -156,13 +157,39 @@ def test_neighbours_are_exact_on_few_vectors(spark):
     vectors[7] = vectors[8] = vectors[9]
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 12), (902, [float("nan")] * 12), (903, [None] * 12), (904, [1.0])]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
-    found = neighbours.nearest(table, table.where("vec_id % 9 = 0"), k=5).collect()
+    found = neighbours.nearest(table, table.where("vec_id % 9 = 0"), k=5, recall=1.0).collect()
     for query in range(0, 300, 9):
         scores = [(-round(float(vectors[query] @ v), 9), k) for k, v in enumerate(vectors) if k != query]
         assert [r.vec_id for r in sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)] == [k for _, k in sorted(scores)[:5]]
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("clusters", [0, 40])
+def test_most_neighbours_are_found_among_many_vectors(spark, clusters):
+    """Vectors of unequal length, spread evenly or in clusters."""
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(6_000, 64))
+    if clusters:
+        vectors = draw.normal(size=(clusters, 64))[draw.integers(clusters, size=6_000)] + 0.3 * vectors
+    vectors *= draw.uniform(0.5, 1.5, size=(6_000, 1))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found: dict[int, set[int]] = {}
+    for r in neighbours.nearest(table, table.where("vec_id % 20 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(300), np.arange(0, 6_000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(found[20 * k] & set(row.tolist())) / 20 for k, row in enumerate(best)]) >= 0.9
+
+
+def test_addresses_take_time_in_line_with_the_text():
+    """The addresses are made up."""
+    text = " @a.b" * 400_000 + " x.y@a.b"
+    began = time.process_time()
+    assert [(a, b) for a, _, b in privacy.entities(text)] == [(len(text) - 7, len(text))]
+    assert time.process_time() - began < 20
+
+
 def test_personal_data_and_words_that_reveal_it(spark):
     """Addresses and numbers here are made up."""
     texts = [f"{prose(8, k)} Zorblax ann.{1}@mail.example.com {prose(8, k + 50)}" for k in range(6)] + [prose(40, k + 200) for k in range(60)]

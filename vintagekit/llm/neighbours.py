@@ -3,7 +3,9 @@
 A table turns all vectors by a random rotation (three rounds of random signs
 and a fast Hadamard transform) and files each under the signed axis it comes
 nearest to. A query looks into the buckets of its own nearest axes, in several
-tables, and what it finds there is ranked by the exact inner product.
+tables, and what it finds there is ranked by the exact inner product. How many
+buckets that takes depends on how the vectors lie, not on their number, so it is
+measured: a few queries are compared with all vectors first.
 """
 
 from __future__ import annotations
@@ -16,10 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TABLES = 8
-#: Buckets of each table that a query looks into, at least.
-PROBES = 16
-#: Vectors that the buckets looked into hold together, in each table, at least.
-ENOUGH = 2_000
+#: Share of the nearest vectors that a query is to find.
+RECALL = 0.97
+#: So many queries, at most, are compared with all vectors to measure what that takes.
+TRIALS = 256
 _ROUNDS = 3
 #: Vectors of one bucket that are compared at once; larger buckets are split.
 _PART = 4_096
@@ -46,7 +48,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = TABLES, probes: int = PROBES, seed: int = 0) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = TABLES, recall: float = RECALL, seed: int = 0) -> DataFrame:
     """The k vectors with the largest inner product for each query.
 
     Both inputs have ``vec_id`` and ``embedding`` (array of numbers). Returns
@@ -55,6 +57,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = T
     Embeddings that are null, all zeros, or hold null or non-finite numbers take
     no part, nor do those whose length is not the most common one. Of rows with one
     vec_id, one counts. If there are fewer than k candidates, all are returned.
+
+    Each query looks into as many buckets per table as ``TRIALS`` of the queries
+    need to find the share ``recall`` of their nearest vectors; with 1.0 and no more
+    queries than that, the result is exact.
     """
     spark = vectors.sparkSession
     whole = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
@@ -90,6 +96,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = T
                 bucket = 2 * at + (axes[np.arange(len(at)), at] > 0) + 2 * width * t
                 yield pa.record_batch([pa.array(bucket.astype(np.int32)), batch["vec_id"], batch["embedding"]], names=["bucket", "vec_id", "embedding"])
 
+    def places(asked: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """For pairs of a query and a vector near it, how many buckets the query looks into before it finds the vector."""
+        first = np.full(len(asked), 2 * width)
+        for sign in signs:
+            axes, own = rotate(asked, sign), rotate(near, sign)
+            at = np.abs(own).argmax(axis=1)
+            rows = np.arange(len(at))
+            towards = axes[rows, at] * np.sign(own[rows, at])
+            first = np.minimum(first, (np.abs(axes) > towards[:, None]).sum(axis=1) + (-np.abs(axes) > towards[:, None]).sum(axis=1))
+        return first
+
+    trials = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS).toArrow().combine_chunks()
+    probes = 1
+    if len(trials):
+        ids, asked = trials["vec_id"].to_numpy(), _matrix(trials["embedding"].combine_chunks())
+        near = _nearest_of_all(vectors, ids, asked, k).join(vectors, "vec_id").select("place", "embedding").toArrow().combine_chunks()
+        if len(near):
+            query = turned(trials["embedding"].combine_chunks(), query=True)[near["place"].to_numpy()]
+            needed = np.sort(places(query, turned(near["embedding"].combine_chunks(), query=False)))
+            probes = 1 + int(needed[max(0, int(np.ceil(recall * len(needed))) - 1)])
+
     filed = vectors.mapInArrow(index, "bucket int, vec_id bigint, embedding array<double>")
     # One number per bucket; there are tables * 2 * width of them, whatever the input.
     held = np.zeros(tables * 2 * width, dtype=np.int64)
@@ -105,7 +132,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = T
                 both = np.stack([-axes, axes], axis=2).reshape(len(axes), -1)
                 order = np.argsort(-both, axis=1) + 2 * width * t
                 seen = np.cumsum(held[order], axis=1) - held[order]
-                wanted = (np.arange(2 * width) < probes) | (seen < ENOUGH)
+                wanted = (np.arange(2 * width) < probes) | (seen <= k)
                 row, place = np.nonzero(wanted & (held[order] > 0))
                 bucket = order[row, place]
                 again = parts[bucket]
@@ -143,6 +170,28 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = T
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _nearest_of_all(vectors: DataFrame, ids: np.ndarray, asked: np.ndarray, k: int) -> DataFrame:
+    """The k vectors nearest to each of a few queries, found by comparing them with all: place of the query, vec_id."""
+    shared = vectors.sparkSession.sparkContext.broadcast((ids, asked))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, asked = shared.value
+        scores, found = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), dtype=np.int64)
+        for batch in batches:
+            if len(batch):
+                own = batch["vec_id"].to_numpy()
+                new = np.where(ids[:, None] == own, -np.inf, asked @ _matrix(batch["embedding"]).T)
+                scores, found = np.hstack([scores, new]), np.hstack([found, np.broadcast_to(own, new.shape)])
+                top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                scores, found = np.take_along_axis(scores, top, axis=1), np.take_along_axis(found, top, axis=1)
+        place, column = np.nonzero(scores > -np.inf)
+        yield pa.record_batch([pa.array(place), pa.array(found[place, column]), pa.array(scores[place, column])], names=["place", "vec_id", "score"])
+
+    order = Window.partitionBy("place").orderBy(F.desc("score"), "vec_id")
+    found = vectors.mapInArrow(compare, "place bigint, vec_id bigint, score double")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("place", "vec_id")
+
+
 def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The k best of some vectors for each query. Sums are taken alike for every pair, so equal vectors score equally."""
     out = []
