@@ -44,7 +44,7 @@ def calendar_gaps(calendar: DataFrame) -> DataFrame:
     )
 
 
-def _histories(versions: DataFrame) -> DataFrame:
+def histories(versions: DataFrame) -> DataFrame:
     """The versions of each observation as one array."""
     return versions.groupBy(*_OBS).agg(
         F.collect_list(F.struct("value", "valid_from", "valid_to")).alias("history")
@@ -61,13 +61,13 @@ def _later_days() -> Column:
     return F.filter(F.coalesce("days", none), lambda day: day > F.col("first_release_date"))
 
 
-def _shown_on(history: str, day: Column) -> Column:
+def shown_on(history: str, day: Column) -> Column:
     """The greatest value shown on a day; NULL where none is, or it was withdrawn."""
     shown = F.filter(history, lambda v: (v["valid_from"] <= day) & (day <= v["valid_to"]))
     return F.array_max(F.transform(shown, lambda v: v["value"]))
 
 
-def _spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Observations dealt evenly over tasks, those of one large series too.
 
     The arrays take little space but much work, so the number of tasks is
@@ -80,14 +80,14 @@ def revision_triangle(versions: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each observation's value on its first release and on every later release of its series."""
     published = F.filter("history", lambda v: v["value"].isNotNull())
     rows = (
-        _histories(versions)
+        histories(versions)
         .withColumn("first_release_date", F.array_min(F.transform(published, lambda v: v["valid_from"])))
         .where(F.col("first_release_date").isNotNull())
         .join(_release_days(calendar), "series_id", "left")
     )
     days = F.concat(F.array("first_release_date"), _later_days())
-    return _spread(rows).select(
-        *_OBS, "first_release_date", F.transform(days, lambda day: _shown_on("history", day)).alias("value_by_age")
+    return spread(rows).select(
+        *_OBS, "first_release_date", F.transform(days, lambda day: shown_on("history", day)).alias("value_by_age")
     )
 
 
@@ -101,19 +101,19 @@ def revision_persistence(
     points the same way.
     """
     mature = mature_revisions(revisions, newest, years).distinct().join(catalog_frequencies(catalog), "series_id")
-    histories = _histories(versions)
-    before = histories.withColumnsRenamed({"observation_date": "prior_date", "history": "prior_history"})
+    own = histories(versions)
+    before = own.withColumnsRenamed({"observation_date": "prior_date", "history": "prior_history"})
     rows = (
         mature.withColumn("prior_date", prior_period("observation_date", "frequency"))
-        .join(histories, _OBS)
+        .join(own, _OBS)
         .join(before, ["series_id", "prior_date"], "left")
         .join(_release_days(calendar), "series_id")
     )
     seen = F.transform(
         _later_days(),
-        lambda day: F.struct(_shown_on("history", day).alias("value"), _shown_on("prior_history", day).alias("prior")),
+        lambda day: F.struct(shown_on("history", day).alias("value"), shown_on("prior_history", day).alias("prior")),
     )
-    aged = _spread(rows).select("series_id", "measure", "first_headline", "revision", F.posexplode(seen).alias("age", "seen"))
+    aged = spread(rows).select("series_id", "measure", "first_headline", "revision", F.posexplode(seen).alias("age", "seen"))
     aged = aged.withColumn("headline", headline("measure", F.col("seen.value"), F.col("seen.prior")))
     moved = F.col("headline") - F.col("first_headline")
     revised = F.abs(moved) > REVISED_EPSILON

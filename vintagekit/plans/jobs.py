@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from vintagekit import schemas
 from vintagekit.config import checkpoint_root, fresh_work_dir
-from vintagekit.operators import ages, checks, digest, pages, panels, revisions, snapshots, versions
+from vintagekit.operators import ages, backtests, checks, digest, news, pages, panels, rechecks, revisions, snapshots, versions
 from vintagekit.operators.ingest import load_summary, stamp_lineage
-from vintagekit.plans import backfill, build, ingest, manifest, morning, refresh
+from vintagekit.plans import backfill, build, compact, ingest, manifest, morning, refresh
 from vintagekit.sources.lake import (
     Lake,
     read_landed_pages,
@@ -323,6 +323,29 @@ def backtest_panel_job(spark: SparkSession, folder: str) -> DataFrame:
     return panels.backtest_panel(history, calendar, _dimension(spark, folder))
 
 
+def release_news_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each release of each series added, revised and withdrew."""
+    return news.release_news(_versions(spark, folder).checkpoint(), _dimension(spark, folder))
+
+
+def recheck_answers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ask every stored snapshot all lookups again."""
+    typed = snapshots.type_snapshots(_raw(spark, folder))
+    return rechecks.recheck_answers(read_lookups(spark, _lake(folder).lookups), typed)
+
+
+def backtest_forecasts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of a simple forecast with the numbers known then, and with today's."""
+    history = _versions(spark, folder).checkpoint()
+    dimension = _dimension(spark, folder)
+    return backtests.backtest_forecasts(_revisions(spark, folder, history), history, dimension)
+
+
+def compact_lake_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each raw observations row once, with the snapshots that held it."""
+    return compact.compact_lake(spark, _raw(spark, folder), fresh_work_dir(spark, "compact"))
+
+
 def calendar_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pauses in release calendars, those of archived snapshots included."""
     archived = spark.read.schema(schemas.VINTAGE_DATES).parquet(f"{folder}/archived_vintage_dates.parquet")
