@@ -156,3 +156,22 @@ def test_version_rows_from_raw_match_direct_numbering(spark):
     got = version_rows(raw).orderBy("version_number").select("version_number", "previous_value")
     assert [tuple(r) for r in got.collect()] == [(1, None), (2, 100.0), (3, None)]
     assert version_rows(raw).where(F.col("is_current")).count() == 1
+
+
+def test_versions_stay_single_rows_until_their_releases_are_known(spark):
+    hist = versions_df(
+        spark,
+        [("A", "1990-01-01", 1.0, "1990-02-01", "9999-12-31"), ("B", "1990-01-01", 2.0, "1990-02-01", "9999-12-31")],
+    )
+    calendar = spark.createDataFrame(
+        [("A", d("1990-02-01")), ("A", d("2024-02-01")), ("A", d("2024-02-01")), ("A", d("1990-01-31"))],
+        "series_id string, vintage_date date",
+    )
+    placed = versions.beside_releases(hist, calendar).select(
+        "series_id", versions.releases_before(F.col("valid_from")), versions.releases_before(F.col("valid_to"))
+    )
+    assert sorted(map(tuple, placed.collect())) == [("A", 1, 4), ("B", 0, 0)]
+    grid = versions.real_time_vintage_grid(calendar, hist).select("series_id", "vintage_date", "value")
+    assert sorted(map(tuple, grid.collect())) == [
+        ("A", d("1990-02-01"), 1.0), ("A", d("2024-02-01"), 1.0), ("A", d("2024-02-01"), 1.0)
+    ]
