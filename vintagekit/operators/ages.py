@@ -2,8 +2,8 @@
 
 The release age of a value counts the series' release dates since the
 observation first appeared. The versions of one observation, and the release
-dates of one series, are few enough for an array; rows are only made for what
-is aggregated.
+dates of one series, are few enough for an array. Versions are placed among the
+releases once; from then on their places stand for the dates.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from vintagekit.config import OBSERVATION_KEY
 from vintagekit.functions.periods import headline, prior_period
 from vintagekit.operators.revisions import REVISED_EPSILON, mature_revisions
-from vintagekit.operators.versions import catalog_frequencies
+from vintagekit.operators.versions import beside_releases, catalog_frequencies, releases_before
+from vintagekit.sources.tables import keep
 
 _OBS = list(OBSERVATION_KEY)
 #: A gap of the release calendar is one of at least so many usual gaps.
@@ -44,51 +45,69 @@ def calendar_gaps(calendar: DataFrame) -> DataFrame:
     )
 
 
-def histories(versions: DataFrame) -> DataFrame:
-    """The versions of each observation as one array."""
-    return versions.groupBy(*_OBS).agg(
-        F.collect_list(F.struct("value", "valid_from", "valid_to")).alias("history")
+def histories(versions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per observation its versions as one array, placed among its series' distinct releases.
+
+    A version is shown from release ``first`` to before ``after_last``, counted from
+    0. ``released`` is the place of the first release after the observation
+    appeared, NULL if it never had a value, and ``releases`` how many there are.
+    """
+    shown = versions.select(*_OBS, "value", "valid_from", "valid_to")
+    placed = beside_releases(shown, calendar.select("series_id", "vintage_date").distinct()).select(
+        "share",
+        *shown.columns,
+        F.size("days").alias("releases"),
+        releases_before(F.col("valid_from")).alias("first"),
+        releases_before(F.date_add("valid_from", 1)).alias("released"),
+        releases_before(F.date_add("valid_to", 1)).alias("after_last"),
+    )
+    published = F.col("value").isNotNull() & F.col("valid_from").isNotNull()
+    dated = F.col("valid_from") <= F.col("valid_to")
+    version = F.struct("value", "valid_from", "valid_to", "first", "after_last")
+    return (
+        placed.groupBy("series_id", "share", "observation_date")
+        .agg(
+            F.min(F.when(published, F.col("valid_from"))).alias("first_release_date"),
+            F.min(F.when(published, F.col("released"))).alias("released"),
+            F.max("releases").alias("releases"),
+            F.collect_list(F.when(dated, version)).alias("history"),
+        )
+        .drop("share")
     )
 
 
-def _release_days(calendar: DataFrame) -> DataFrame:
-    """Each series' distinct release dates as one array, in order."""
-    return calendar.groupBy("series_id").agg(F.sort_array(F.collect_set("vintage_date")).alias("days"))
+def _changes(*arrays: str) -> Column:
+    """The places from ``released`` to ``releases`` where what is shown may change, both included."""
+    places = [F.array("released", "releases")]
+    for name in arrays:
+        history = F.coalesce(name, F.array())
+        places += [F.transform(history, lambda v: v["first"]), F.transform(history, lambda v: v["after_last"])]
+    within = F.filter(F.concat(*places), lambda at: (at >= F.col("released")) & (at <= F.col("releases")))
+    return F.array_sort(F.array_distinct(within))
 
 
-def _later_days() -> Column:
-    none = F.array().cast("array<date>")
-    return F.filter(F.coalesce("days", none), lambda day: day > F.col("first_release_date"))
+def _greatest(history: str, shown) -> Column:
+    return F.array_max(F.transform(F.filter(history, shown), lambda v: v["value"]))
 
 
-def shown_on(history: str, day: Column) -> Column:
-    """The greatest value shown on a day; NULL where none is, or it was withdrawn."""
-    shown = F.filter(history, lambda v: (v["valid_from"] <= day) & (day <= v["valid_to"]))
-    return F.array_max(F.transform(shown, lambda v: v["value"]))
+def shown_at(history: str, place: Column) -> Column:
+    """The greatest value shown at a release; NULL where none is, or it was withdrawn."""
+    return _greatest(history, lambda v: (v["first"] <= place) & (place < v["after_last"]))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Observations dealt evenly over tasks, those of one large series too.
+def revision_triangle(versions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each observation's value on its first release and on every later release of its series.
 
-    The arrays take little space but much work, so the number of tasks is
-    fixed: Spark would otherwise merge partitions by their size.
+    A value is looked up once for all releases between two changes.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_OBS)
-
-
-def revision_triangle(versions: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each observation's value on its first release and on every later release of its series."""
-    published = F.filter("history", lambda v: v["value"].isNotNull())
-    rows = (
-        histories(versions)
-        .withColumn("first_release_date", F.array_min(F.transform(published, lambda v: v["valid_from"])))
-        .where(F.col("first_release_date").isNotNull())
-        .join(_release_days(calendar), "series_id", "left")
-    )
-    days = F.concat(F.array("first_release_date"), _later_days())
-    return spread(rows).select(
-        *_OBS, "first_release_date", F.transform(days, lambda day: shown_on("history", day)).alias("value_by_age")
+    rows = histories(versions, calendar).where(F.col("first_release_date").isNotNull()).withColumn("changes", _changes("history"))
+    day = F.col("first_release_date")
+    first = _greatest("history", lambda v: (v["valid_from"] <= day) & (day <= v["valid_to"]))
+    later = F.transform(
+        F.slice("changes", F.lit(1), F.size("changes") - 1),
+        lambda at, i: F.array_repeat(shown_at("history", at), F.get("changes", i + 1) - at),
     )
+    return rows.select(*_OBS, "first_release_date", F.concat(F.array(first), F.flatten(later)).alias("value_by_age"))
 
 
 def revision_persistence(
@@ -98,34 +117,56 @@ def revision_persistence(
 
     Per series, measure and release age: the mature observations with a
     headline at that age, those revised by then, and those whose final revision
-    points the same way.
+    points the same way. An observation only makes a row where its headline
+    may change, which raises the counts from that age on; the next one lowers them.
     """
     mature = mature_revisions(revisions, newest, years).distinct().join(catalog_frequencies(catalog), "series_id")
-    own = histories(versions)
-    before = own.withColumnsRenamed({"observation_date": "prior_date", "history": "prior_history"})
+    mature = mature.select(*_OBS, "measure", "first_headline", "revision", prior_period("observation_date", "frequency").alias("prior_date"))
+    own = keep(histories(versions, calendar), "histories")
+    before = own.select("series_id", F.col("observation_date").alias("prior_date"), F.col("history").alias("prior_history"))
     rows = (
-        mature.withColumn("prior_date", prior_period("observation_date", "frequency"))
-        .join(own, _OBS)
+        mature.join(own, _OBS)
         .join(before, ["series_id", "prior_date"], "left")
-        .join(_release_days(calendar), "series_id")
+        .where("released < releases")
+        .withColumn("changes", _changes("history", "prior_history"))
     )
     seen = F.transform(
-        _later_days(),
-        lambda day: F.struct(shown_on("history", day).alias("value"), shown_on("prior_history", day).alias("prior")),
+        F.slice("changes", F.lit(1), F.size("changes") - 1),
+        lambda at, i: F.struct(
+            (at - F.col("released") + 1).alias("from_age"),
+            (F.get("changes", i + 1) - F.col("released") + 1).alias("to_age"),
+            shown_at("history", at).alias("value"),
+            shown_at("prior_history", at).alias("prior"),
+        ),
+    )
+    spans = rows.select("series_id", "measure", "first_headline", "revision", F.inline(seen))
+    spans = spans.withColumn("moved", headline("measure", "value", "prior") - F.col("first_headline"))
+    revised = F.abs("moved") > REVISED_EPSILON
+    persisting = revised & (F.abs("revision") > REVISED_EPSILON) & (F.signum("revision") == F.signum("moved"))
+    ends = F.array(
+        F.struct(F.col("from_age").alias("release_age"), F.lit(1).alias("step")),
+        F.struct(F.col("to_age").alias("release_age"), F.lit(-1).alias("step")),
     )
-    aged = spread(rows).select("series_id", "measure", "first_headline", "revision", F.posexplode(seen).alias("age", "seen"))
-    aged = aged.withColumn("headline", headline("measure", F.col("seen.value"), F.col("seen.prior")))
-    moved = F.col("headline") - F.col("first_headline")
-    revised = F.abs(moved) > REVISED_EPSILON
-    persisting = revised & (F.abs(F.col("revision")) > REVISED_EPSILON) & (F.signum("revision") == F.signum(moved))
+    counts = ["observations", "revised", "persisting"]
+    steps = (
+        spans.where(F.col("moved").isNotNull())
+        .select("series_id", "measure", revised.cast("int").alias("revised"), F.coalesce(persisting, F.lit(False)).cast("int").alias("persisting"), F.inline(ends))
+        .groupBy("series_id", "measure", "release_age")
+        .agg(F.sum("step").alias("observations"), *[F.sum(F.col("step") * F.col(c)).alias(c) for c in counts[1:]])
+    )
+    # A series has at most two rows here for each of its releases.
+    order = Window.partitionBy("series_id", "measure").orderBy("release_age")
+    totals = steps.select(
+        "series_id",
+        "measure",
+        "release_age",
+        F.lead("release_age").over(order).alias("next_age"),
+        *[F.sum(c).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in counts],
+    )
+    ages = F.explode(F.sequence(F.col("release_age").cast("long"), F.col("next_age").cast("long") - 1))
     return (
-        aged.where(F.col("headline").isNotNull())
-        .groupBy("series_id", "measure", (F.col("age") + 1).cast("long").alias("release_age"))
-        .agg(
-            F.count(F.lit(1)).alias("observations"),
-            F.count_if(revised).alias("revised"),
-            F.count_if(persisting).alias("persisting"),
-        )
+        totals.where(F.col("observations") > 0)
+        .select("series_id", "measure", ages.alias("release_age"), *counts)
         .withColumn("share_persisting", F.try_divide("persisting", "revised"))
     )
 

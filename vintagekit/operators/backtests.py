@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagekit.operators.news import headline_moments
+from vintagekit.sources.tables import keep
 
 #: Observations that a line has to be fitted to, at least.
 FEWEST = 24
@@ -49,7 +50,8 @@ def backtest_forecasts(revisions: DataFrame, versions: DataFrame, dimension: Dat
     targets = revisions.where("first_headline is not null and latest_headline is not null").select(
         *_SERIES, "observation_date", "first_release_date", "first_headline", "latest_headline"
     ).distinct()
-    moments = moments.join(targets.select(*_SERIES).distinct(), _SERIES, "left_semi").checkpoint()
+    targets = keep(targets, "forecast-targets")
+    moments = keep(moments.join(targets.select(*_SERIES).distinct(), _SERIES, "left_semi"), "headline-moments")
     # The first headline of all, which later releases leave as it is.
     centres = moments.where("headline is not null").groupBy(*_SERIES).agg(F.min_by("headline", F.struct("day", "observation_date")).alias("centre"))
     moments = moments.join(centres, _SERIES)

@@ -10,16 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintagekit.config import OPEN_END
+from vintagekit.config import OBSERVATION_KEY, OPEN_END
 from vintagekit.functions.periods import headline, prior_period
-from vintagekit.operators.ages import histories, shown_on, spread
 from vintagekit.operators.panels import greatest_open
 from vintagekit.operators.revisions import REVISED_EPSILON
+from vintagekit.sources.tables import keep
 
 _HEADLINE = ["series_id", "measure", "observation_date"]
 _RELEASE = ["series_id", "measure", "number"]
 
 
+def histories(versions: DataFrame) -> DataFrame:
+    """The versions of each observation as one array."""
+    return versions.groupBy(*OBSERVATION_KEY).agg(
+        F.collect_list(F.struct("value", "valid_from", "valid_to")).alias("history")
+    )
+
+
+def shown_on(history: str, day: Column) -> Column:
+    """The greatest value shown on a day; NULL where none is, or it was withdrawn."""
+    shown = F.filter(history, lambda v: (v["valid_from"] <= day) & (day <= v["valid_to"]))
+    return F.array_max(F.transform(shown, lambda v: v["value"]))
+
+
 def _turns(history: str) -> Column:
     """The days on which a version begins, or is the first day over."""
     closed = F.filter(history, lambda v: v["valid_to"] < F.lit(OPEN_END))
@@ -35,7 +48,7 @@ def headline_moments(versions: DataFrame, dimension: DataFrame, with_prior: bool
     distinct measure of a series. Of several versions shown, the greatest value counts.
     """
     kinds = dimension.select("series_id", "measure", "frequency").distinct()
-    own = histories(versions)
+    own = keep(histories(versions), "histories")
     rows = own.join(kinds, "series_id").withColumn("period_1", prior_period("observation_date", "frequency"))
     rows = rows.withColumn("period_2", prior_period("period_1", "frequency"))
     past = ["history_1", "history_2"] if with_prior else ["history_1"]
@@ -43,7 +56,7 @@ def headline_moments(versions: DataFrame, dimension: DataFrame, with_prior: bool
         period = name.replace("history", "period")
         rows = rows.join(own.withColumnsRenamed({"observation_date": period, "history": name}), ["series_id", period], "left")
     days = F.array_distinct(F.concat(*[_turns(name) for name in ("history", *past)]))
-    rows = spread(rows).select("series_id", "measure", "observation_date", "history", *past, F.explode(days).alias("day"))
+    rows = rows.select("series_id", "measure", "observation_date", "history", *past, F.explode(days).alias("day"))
     values = [shown_on(name, F.col("day")) for name in ("history", *past)]
     prior = [headline("measure", values[1], values[2]).alias("prior_headline")] if with_prior else []
     return rows.select(*_HEADLINE, "day", headline("measure", values[0], values[1]).alias("headline"), *prior)
@@ -84,8 +97,8 @@ def release_news(versions: DataFrame, dimension: DataFrame) -> DataFrame:
     one nothing is known. Of equally large revisions the earliest period's is given.
     ``versions`` is read more than once.
     """
-    days = _numbered_days(versions).checkpoint()
-    changes = _headline_changes(headline_moments(versions, dimension), days).checkpoint()
+    days = keep(_numbered_days(versions), "numbered-days")
+    changes = keep(_headline_changes(headline_moments(versions, dimension), days), "headline-changes")
     known, knew = F.col("after").isNotNull(), F.col("before").isNotNull()
     distance = F.abs(F.col("after") - F.col("before"))
     revised = known & knew & (distance > REVISED_EPSILON)
