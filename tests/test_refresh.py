@@ -7,6 +7,7 @@ import os
 from dataclasses import replace
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vintagekit import schemas
 from vintagekit.plans import build
@@ -65,3 +66,17 @@ def test_refresh_drops_what_a_full_build_would_not_have(spark, data_root, scratc
     paths = RefreshPaths(root)
     _same(read_partitioned(spark, paths.revisions, schemas.REVISIONS), full["revisions"])
     _same(spark.read.parquet(paths.summary).select(*schemas.SUMMARY_COLUMNS), full["summary"])
+
+
+def test_opening_a_table_of_many_series_takes_few_tasks(spark, scratch):
+    """Its folders are listed in some tasks per core, not in one each."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    series = F.format_string("%04d", "id").alias("series_id")
+    spark.range(2 * tasks + 40).select(series, F.lit(1.0).alias("value")).write.partitionBy("series_id").parquet(f"{scratch}/many")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    rows = read_partitioned(spark, f"{scratch}/many", StructType.fromDDL("series_id string, value double"))
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and all(status.getStageInfo(s).numTasks <= tasks for s in stages)
+    assert rows.count() == 2 * tasks + 40
