@@ -86,6 +86,13 @@ def _changes(*arrays: str) -> Column:
     return F.array_sort(F.array_distinct(within))
 
 
+def _together(value: str, first: str, after_last: str) -> Column:
+    """A history from arrays of its values and places."""
+    return F.transform(
+        value, lambda v, i: F.struct(v.alias("value"), F.get(first, i).alias("first"), F.get(after_last, i).alias("after_last"))
+    )
+
+
 def _greatest(history: str, shown) -> Column:
     return F.array_max(F.transform(F.filter(history, shown), lambda v: v["value"]))
 
@@ -120,14 +127,20 @@ def revision_persistence(
     points the same way. An observation only makes a row where its headline
     may change, which raises the counts from that age on; the next one lowers them.
     """
-    mature = mature_revisions(revisions, newest, years).distinct().join(catalog_frequencies(catalog), "series_id")
+    # Dealt out by observation, the rows need no further shuffle to meet their histories.
+    mature = mature_revisions(revisions, newest, years).repartition(*_OBS).distinct()
+    mature = mature.join(F.broadcast(catalog_frequencies(catalog)), "series_id")
     mature = mature.select(*_OBS, "measure", "first_headline", "revision", prior_period("observation_date", "frequency").alias("prior_date"))
-    own = keep(histories(versions, calendar), "histories")
-    before = own.select("series_id", F.col("observation_date").alias("prior_date"), F.col("history").alias("prior_history"))
+    kept = keep(histories(versions, calendar), "histories")
+    # Only values and places are dealt out, as arrays of plain numbers: a third of what an array of rows takes.
+    parts = ["value", "first", "after_last"]
+    own = kept.where("released < releases").select(*_OBS, "released", "releases", *[F.col("history")[c].alias(c) for c in parts])
+    before = kept.select("series_id", F.col("observation_date").alias("prior_date"), *[F.col("history")[c].alias(f"prior_{c}") for c in parts])
     rows = (
         mature.join(own, _OBS)
         .join(before, ["series_id", "prior_date"], "left")
-        .where("released < releases")
+        .withColumn("history", _together("value", "first", "after_last"))
+        .withColumn("prior_history", _together("prior_value", "prior_first", "prior_after_last"))
         .withColumn("changes", _changes("history", "prior_history"))
     )
     seen = F.transform(
