@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vintagekit.config import OPEN_END
 from vintagekit.operators.versions import known_on
+from vintagekit.sources.tables import dealt_by_key, keep
 
 _SNAPSHOT = ["series_id", "snapshot_vintage_through", "snapshot_sha256"]
 _QUESTION = ["series_id", "observation_date", "known_on"]
@@ -36,20 +37,27 @@ def recheck_answers(lookups: DataFrame, typed: DataFrame) -> DataFrame:
     row of ``lookups``: lookup_id, answers, first_answer, latest_answer and
     changed_at, when the first snapshot with another answer than the first was stored.
     """
-    speakers = snapshot_speakers(typed).checkpoint()
+    speakers = keep(snapshot_speakers(typed), "speakers")
     questions = lookups.select(*_QUESTION).dropna().distinct()
+    # Rows get their snapshot's number where they are read; text keys are not shuffled.
+    number = speakers.select(F.col("series_id").alias("_sid"), F.col("snapshot_vintage_through").alias("_through"), F.col("snapshot_sha256").alias("_sha"), "number")
+    same = (F.col("series_id") == F.col("_sid")) & F.col("snapshot_vintage_through").eqNullSafe(F.col("_through")) & F.col("snapshot_sha256").eqNullSafe(F.col("_sha"))
+    shown = typed.where(F.col("value").isNotNull()).join(F.broadcast(number), same).select(
+        F.col("series_id").alias("_series"), F.col("observation_date").alias("_date"), "number", "value", "valid_from", "valid_to"
+    )
+    shown = dealt_by_key(shown, "_series", "_date", rows=typed.count())
+    # All that is said about an observation lies in one task, which serves the join and both groupings.
+    asked_for = (F.col("series_id") == F.col("_series")) & (F.col("observation_date") == F.col("_date"))
     told = (
-        typed.join(questions, ["series_id", "observation_date"])
-        .where(known_on(F.col("known_on")) & F.col("value").isNotNull())
-        .groupBy(*_QUESTION, "snapshot_vintage_through", "snapshot_sha256")
+        questions.join(shown, asked_for & known_on(F.col("known_on")), "left")
+        .groupBy(*_QUESTION, "number")
         .agg(F.max("value").alias("value"))
+        .groupBy(*_QUESTION)
+        .agg(F.map_from_entries(F.collect_list(F.when(F.col("number").isNotNull(), F.struct("number", "value")))).alias("told"))
     )
-    number = speakers.select(F.col("series_id").alias("_sid"), F.col("snapshot_vintage_through").alias("_through"), F.col("snapshot_sha256").alias("_sha"), "number")
-    same = (F.col("series_id") == F.col("_sid")) & F.col("snapshot_vintage_through").eqNullSafe(F.col("_through")) & F.col("snapshot_sha256").eqNullSafe(F.col("_sha"))
-    told = told.join(number, same).groupBy(*_QUESTION).agg(F.map_from_entries(F.collect_list(F.struct("number", "value"))).alias("told"))
 
     order = speakers.groupBy("series_id").agg(F.sort_array(F.collect_list(F.struct("number", "stored_at", "until"))).alias("speakers"))
-    asked = questions.join(order, "series_id").join(told, _QUESTION, "left")
+    asked = told.join(F.broadcast(order), "series_id")
     able = F.filter("speakers", lambda s: s["until"] >= F.col("known_on"))
     answers = F.transform(able, lambda s: F.struct(F.try_element_at("told", s["number"]).alias("value"), s["stored_at"].alias("stored_at")))
     asked = asked.select(*_QUESTION, answers.alias("given")).withColumn("first_answer", F.get("given", F.lit(0))["value"])
