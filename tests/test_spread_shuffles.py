@@ -8,7 +8,7 @@ import pytest
 
 from helpers import d
 from vintagekit import schemas
-from vintagekit.operators import rechecks, snapshots
+from vintagekit.operators import checks, rechecks, snapshots
 from vintagekit.sources import tables
 
 
@@ -34,3 +34,7 @@ def test_rechecked_answers(spark, many):
     answers = rechecks.recheck_answers(lookups, snapshots.type_snapshots(_stored(spark, many)))
     assert _dealt_over(answers, many)
     assert [tuple(r) for r in answers.collect()] == [(1, 1, 1.5, 1.5, None)]
+
+
+def test_history_rewrites(spark, many):
+    assert _dealt_over(checks.history_rewrites(snapshots.type_snapshots(_stored(spark, many))), many)
