@@ -6,9 +6,9 @@ import datetime as dt
 
 import pytest
 
-from helpers import d
+from helpers import d, versions_df
 from vintagekit import schemas
-from vintagekit.operators import checks, rechecks, snapshots
+from vintagekit.operators import checks, rechecks, snapshots, versions
 from vintagekit.sources import tables
 
 
@@ -25,6 +25,10 @@ def _stored(spark, rows: int):
     return spark.createDataFrame(data, schemas.OBSERVATIONS)
 
 
+def _history(spark, rows: int):
+    return versions_df(spark, [("A", f"{1900 + k}-01-01", 1.5, "2024-01-31", None) for k in range(rows)])
+
+
 def _dealt_over(df, tasks: int) -> bool:
     return f", {tasks}), REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
 
@@ -38,3 +42,8 @@ def test_rechecked_answers(spark, many):
 
 def test_history_rewrites(spark, many):
     assert _dealt_over(checks.history_rewrites(snapshots.type_snapshots(_stored(spark, many))), many)
+
+
+def test_versions_beside_releases(spark, many):
+    calendar = spark.createDataFrame([("A", d("2024-01-31"))], "series_id string, vintage_date date")
+    assert _dealt_over(versions.beside_releases(_history(spark, many), calendar), many)
