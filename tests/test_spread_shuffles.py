@@ -40,6 +40,10 @@ def test_rechecked_answers(spark, many):
     assert [tuple(r) for r in answers.collect()] == [(1, 1, 1.5, 1.5, None)]
 
 
+def test_release_increments(spark, many):
+    assert _dealt_over(snapshots.release_increments(_stored(spark, many)), many)
+
+
 def test_history_rewrites(spark, many):
     assert _dealt_over(checks.history_rewrites(snapshots.type_snapshots(_stored(spark, many))), many)
 
