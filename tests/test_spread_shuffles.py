@@ -8,7 +8,7 @@ import pytest
 
 from helpers import d, versions_df
 from vintagekit import schemas
-from vintagekit.operators import checks, rechecks, snapshots, versions
+from vintagekit.operators import ages, checks, rechecks, snapshots, versions
 from vintagekit.sources import tables
 
 
@@ -51,3 +51,10 @@ def test_history_rewrites(spark, many):
 def test_versions_beside_releases(spark, many):
     calendar = spark.createDataFrame([("A", d("2024-01-31"))], "series_id string, vintage_date date")
     assert _dealt_over(versions.beside_releases(_history(spark, many), calendar), many)
+
+
+def test_forecasts_join_small_tables_where_rows_are_read(spark):
+    rows = spark.createDataFrame([], schemas.REVISIONS)
+    newest = spark.createDataFrame([("A", d("2024-01-31"))], "series_id string, newest_vintage_date date")
+    plan = ages.forecast_revisions(rows, newest)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

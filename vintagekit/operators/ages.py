@@ -198,11 +198,11 @@ def forecast_revisions(revisions: DataFrame, newest: DataFrame, years: int = 3)
         F.when(same, F.avg("revision")).otherwise(F.regr_intercept("revision", "first_headline")).alias("intercept"),
     )
     cutoff = F.add_months("newest_vintage_date", -12 * years)
-    recent = revisions.join(newest, "series_id").where(
+    recent = revisions.join(F.broadcast(newest), "series_id").where(
         F.col("first_headline").isNotNull() & (F.col("first_release_date") > cutoff)
     )
     expected = F.col("first_headline") + F.col("intercept") + F.col("slope") * F.col("first_headline")
-    return recent.distinct().join(fitted, ["series_id", "measure"]).select(
+    return recent.distinct().join(F.broadcast(fitted), ["series_id", "measure"]).select(
         "series_id",
         "measure",
         "observation_date",
